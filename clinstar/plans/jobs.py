@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinstar.functions.workspace import new_path
 from clinstar.operators import analytics, quality
-from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.plans.warehouse import (
     full_refresh,
     read_star,
     read_star_sources,
     table_row_counts,
-    write_star,
 )
 from clinstar.settings import DEFAULT_SETTINGS
 from clinstar.sources.reader import read_sources, source_extract as _source_extract
@@ -268,3 +266,113 @@ def check_type_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.warehouse_validation_report(star(spark, sf_dir))
+
+
+# --- history, change feeds and storage layouts ------------------------------------------
+
+_HISTORIES: dict[tuple[str, str], str] = {}
+
+
+def provider_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Provider dimension with every snapshot applied, built once per session."""
+    from clinstar.plans.loading import replay_provider_history
+
+    key = (spark.sparkContext.applicationId, sf_dir)
+    wh = star(spark, sf_dir)
+    if key not in _HISTORIES:
+        root = new_path(spark, "provider-history")
+        replay_provider_history(
+            spark,
+            wh["dim_provider"],
+            read_sources(spark, sf_dir, ("provider_snapshots",))["provider_snapshots"],
+            wh["dim_specialty"],
+            wh["dim_department"],
+            root,
+        )
+        _HISTORIES[key] = root
+    from clinstar.plans.warehouse import published_build
+
+    return spark.read.parquet(published_build(spark, _HISTORIES[key])).drop("applied_through")
+
+
+def provider_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return provider_history(spark, sf_dir)
+
+
+def scd2_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the latest provider snapshot to the stored provider dimension."""
+    from clinstar.operators.history import scd2_apply as apply_latest
+
+    wh = star(spark, sf_dir)
+    snapshots = read_sources(spark, sf_dir, ("provider_snapshots",))["provider_snapshots"]
+    updated = apply_latest(wh["dim_provider"], snapshots, wh["dim_specialty"], wh["dim_department"])
+    path = new_path(spark, "dim_provider")
+    updated.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scd2_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from clinstar.operators.history import scd2_point_in_time as versions_on_date
+
+    encounters = read_sources(spark, sf_dir, ("encounters",))["encounters"]
+    return versions_on_date(encounters, provider_history(spark, sf_dir))
+
+
+def fact_encounter_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact with each encounter linked to the provider version valid on its date."""
+    from clinstar.operators.history import scd2_point_in_time as versions_on_date
+
+    src = read_star_sources(spark, sf_dir)
+    wh = star(spark, sf_dir)
+    versions = versions_on_date(src["encounters"], provider_history(spark, sf_dir))
+    return fact_ops.build_fact(
+        src["encounters"],
+        wh["dim_patient"],
+        versions.select("encounter_id", "provider_key"),
+        wh["dim_encounter_type"],
+        src["billing"],
+        src["encounter_diagnoses"],
+        src["encounter_procedures"],
+    )
+
+
+def cdc_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the encounter change feed and store the changed encounters table."""
+    from clinstar.operators.history import cdc_apply as apply_changes
+
+    src = read_sources(spark, sf_dir, ("encounters", "encounter_changes"))
+    path = new_path(spark, "encounters")
+    apply_changes(src["encounters"], src["encounter_changes"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fact_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from clinstar.plans.loading import fact_partitioned_write as write_by_year
+
+    return write_by_year(spark, star(spark, sf_dir)["fact_encounter"], new_path(spark, "fact-by-year"))
+
+
+def clustered_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from clinstar.plans.loading import clustered_layout as rewrite_clustered
+
+    return rewrite_clustered(spark, star(spark, sf_dir), new_path(spark, "clustered"))
+
+
+def pair_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from clinstar.plans.loading import pair_summary as store_pairs
+
+    return store_pairs(spark, star(spark, sf_dir), new_path(spark, "pair-summary"))
+
+
+def late_change_period_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the change feed, then rewrite only the fact years it touches."""
+    from clinstar.plans.loading import fact_partitioned_write as write_by_year
+    from clinstar.plans.loading import rebuild_changed_years
+
+    src = read_sources(spark, sf_dir)
+    wh = star(spark, sf_dir)
+    fact_path = new_path(spark, "fact-by-year")
+    write_by_year(spark, wh["fact_encounter"], fact_path)
+    return rebuild_changed_years(
+        spark, fact_path, wh, src["encounters"], src["encounter_changes"], src
+    )
