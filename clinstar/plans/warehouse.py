@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from clinstar.operators import facts as fact_ops
 from clinstar.operators.quality import blocking_violations, warehouse_validation_report
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 from clinstar.sources.reader import read_sources
-from clinstar.sources.schemas import STAR_INPUTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from clinstar.sources.schemas import STAR_INPUTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, names
 
 DIMENSION_TABLES = WAREHOUSE_TABLES[:8]
 
@@ -31,29 +33,18 @@ class PublishBlocked(RuntimeError):
     """The validation report of a build found violations that forbid publishing it."""
 
 
-def build_dimensions(
-    spark: SparkSession, src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS
-) -> dict[str, DataFrame]:
-    """The eight dimensions over the source tables."""
-    spec = dims_ops.dim_specialty(src["specialties"])
-    dept = dims_ops.dim_department(src["departments"])
-    return {
-        "dim_date": dims_ops.dim_date(spark, settings.calendar_start, settings.calendar_end),
-        "dim_patient": dims_ops.dim_patient(src["patients"], settings.as_of),
-        "dim_specialty": spec,
-        "dim_department": dept,
-        "dim_provider": dims_ops.dim_provider(src["providers"], spec, dept, settings.load_date),
-        "dim_encounter_type": dims_ops.dim_encounter_type(src["encounters"]),
-        "dim_diagnosis": dims_ops.dim_diagnosis(src["diagnosis_codes"]),
-        "dim_procedure": dims_ops.dim_procedure(src["procedure_codes"]),
-    }
-
-
 def _write_table(df: DataFrame, path: str, name: str) -> DataFrame:
-    df.select(*WAREHOUSE_SCHEMAS[name].names).write.mode("overwrite").parquet(f"{path}/{name}")
+    df.select(*names(WAREHOUSE_SCHEMAS[name])).write.mode("overwrite").parquet(f"{path}/{name}")
     return df.sparkSession.read.parquet(f"{path}/{name}")
 
 
+def _write_all(jobs: dict[str, Callable[[], DataFrame]], path: str) -> dict[str, DataFrame]:
+    """Build and write independent tables concurrently; Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(lambda n=name: _write_table(jobs[n](), path, n)) for name in jobs}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_star(
     spark: SparkSession,
     src: dict[str, DataFrame],
@@ -62,29 +53,64 @@ def write_star(
 ) -> dict[str, DataFrame]:
     """Write all eleven tables under ``path`` in dependency order and read them back.
 
-    Each table is read back before the next one is built from it, so the
-    fact and the bridges join stored dimensions instead of recomputing them.
+    Tables that do not depend on one another are written concurrently. Each
+    table is read back before the next one is built from it, so the fact and
+    the bridges join stored dimensions instead of recomputing them.
     """
-    wh: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(spark, src, settings).items():
-        wh[name] = _write_table(df, path, name)
-    fact = fact_ops.fact_encounter(src, wh)
-    wh["fact_encounter"] = _write_table(fact, path, "fact_encounter")
-    wh["bridge_encounter_diagnosis"] = _write_table(
-        fact_ops.bridge_encounter_diagnosis(
-            src["encounter_diagnoses"], wh["fact_encounter"], wh["dim_diagnosis"]
-        ),
+    wh = _write_all(
+        {
+            "dim_date": lambda: dims_ops.dim_date(
+                spark, settings.calendar_start, settings.calendar_end
+            ),
+            "dim_specialty": lambda: dims_ops.dim_specialty(src["specialties"]),
+            "dim_department": lambda: dims_ops.dim_department(src["departments"]),
+            "dim_patient": lambda: dims_ops.dim_patient(src["patients"], settings.as_of),
+            "dim_encounter_type": lambda: dims_ops.dim_encounter_type(src["encounters"]),
+            "dim_diagnosis": lambda: dims_ops.dim_diagnosis(src["diagnosis_codes"]),
+            "dim_procedure": lambda: dims_ops.dim_procedure(src["procedure_codes"]),
+        },
         path,
-        "bridge_encounter_diagnosis",
     )
-    wh["bridge_encounter_procedure"] = _write_table(
-        fact_ops.bridge_encounter_procedure(
-            src["encounter_procedures"], wh["fact_encounter"], wh["dim_procedure"]
+    wh["dim_provider"] = _write_table(
+        dims_ops.dim_provider(
+            src["providers"], wh["dim_specialty"], wh["dim_department"], settings.load_date
         ),
         path,
-        "bridge_encounter_procedure",
+        "dim_provider",
     )
-    return wh
+    wh["fact_encounter"] = _write_table(fact_ops.fact_encounter(src, wh), path, "fact_encounter")
+    wh.update(
+        _write_all(
+            {
+                "bridge_encounter_diagnosis": lambda: fact_ops.bridge_encounter_diagnosis(
+                    src["encounter_diagnoses"], wh["fact_encounter"], wh["dim_diagnosis"]
+                ),
+                "bridge_encounter_procedure": lambda: fact_ops.bridge_encounter_procedure(
+                    src["encounter_procedures"], wh["fact_encounter"], wh["dim_procedure"]
+                ),
+            },
+            path,
+        )
+    )
+    return {name: wh[name] for name in WAREHOUSE_TABLES}
+
+
+def build_dimensions(
+    spark: SparkSession, src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS
+) -> dict[str, DataFrame]:
+    """The eight dimensions over the source tables, as unwritten DataFrames."""
+    spec = dims_ops.dim_specialty(src["specialties"])
+    dept = dims_ops.dim_department(src["departments"])
+    return {
+        "dim_date": dims_ops.dim_date(spark, settings.calendar_start, settings.calendar_end),
+        "dim_patient": dims_ops.dim_patient(src["patients"], settings.as_of),
+        "dim_specialty": spec,
+        "dim_department": dept,
+        "dim_provider": dims_ops.dim_provider(src["providers"], spec, dept, settings.load_date),
+        "dim_encounter_type": dims_ops.dim_encounter_type(src["encounters"]),
+        "dim_diagnosis": dims_ops.dim_diagnosis(src["diagnosis_codes"]),
+        "dim_procedure": dims_ops.dim_procedure(src["procedure_codes"]),
+    }
 
 
 def read_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:

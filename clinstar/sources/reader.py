@@ -20,16 +20,15 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """Read one source table from ``directory/name.parquet`` under its declared schema."""
     declared = SOURCE_SCHEMAS[name]
     df = spark.read.parquet(f"{directory}/{name}.parquet")
-    found = {f.name: f.dataType for f in df.schema.fields}
-    for field in declared.fields:
-        if field.name not in found:
-            raise SourceSchemaError(f"{name}: column {field.name} is missing")
-        if found[field.name] != field.dataType:
+    found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    for column, type_ in declared:
+        if column not in found:
+            raise SourceSchemaError(f"{name}: column {column} is missing")
+        if found[column] != type_:
             raise SourceSchemaError(
-                f"{name}: column {field.name} is {found[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
+                f"{name}: column {column} is {found[column]}, declared {type_}"
             )
-    return df.select([F.col(f.name) for f in declared.fields])
+    return df.select([F.col(column) for column, _ in declared])
 
 
 def read_sources(
@@ -48,7 +47,7 @@ def source_extract(spark: SparkSession, directory: str) -> DataFrame:
     """
     parts = []
     for name, df in read_sources(spark, directory).items():
-        first = SOURCE_SCHEMAS[name].fields[0].name
+        first = SOURCE_SCHEMAS[name][0][0]
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("row_count"),

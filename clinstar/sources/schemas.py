@@ -7,40 +7,79 @@ counts are 32-bit integers.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-SOURCE_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
-        "specialties": "specialty_id bigint, specialty_name string",
-        "departments": "department_id bigint, department_name string",
-        "diagnosis_codes": "diagnosis_id bigint, icd10_code string, icd10_description string",
-        "procedure_codes": "procedure_id bigint, cpt_code string, cpt_description string",
-        "patients": (
-            "patient_id bigint, first_name string, last_name string, gender string, "
-            "date_of_birth date"
-        ),
-        "providers": (
-            "provider_id bigint, first_name string, last_name string, specialty_id bigint, "
-            "department_id bigint"
-        ),
-        "encounters": (
-            "encounter_id bigint, patient_id bigint, provider_id bigint, encounter_type string, "
-            "encounter_date timestamp_ntz, discharge_date timestamp_ntz"
-        ),
-        "encounter_diagnoses": "encounter_id bigint, diagnosis_id bigint",
-        "encounter_procedures": "encounter_id bigint, procedure_id bigint",
-        "billing": "bill_id bigint, encounter_id bigint, allowed_amount decimal(12,2)",
-        "provider_snapshots": (
-            "provider_id bigint, first_name string, last_name string, specialty_id bigint, "
-            "department_id bigint, snapshot_date date"
-        ),
-        "encounter_changes": (
-            "change_seq bigint, op string, encounter_id bigint, patient_id bigint, "
-            "provider_id bigint, encounter_type string, encounter_date timestamp_ntz, "
-            "discharge_date timestamp_ntz, changed_at timestamp_ntz"
-        ),
-    }.items()
+SOURCE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "specialties": (
+        ("specialty_id", "bigint"),
+        ("specialty_name", "string"),
+    ),
+    "departments": (
+        ("department_id", "bigint"),
+        ("department_name", "string"),
+    ),
+    "diagnosis_codes": (
+        ("diagnosis_id", "bigint"),
+        ("icd10_code", "string"),
+        ("icd10_description", "string"),
+    ),
+    "procedure_codes": (
+        ("procedure_id", "bigint"),
+        ("cpt_code", "string"),
+        ("cpt_description", "string"),
+    ),
+    "patients": (
+        ("patient_id", "bigint"),
+        ("first_name", "string"),
+        ("last_name", "string"),
+        ("gender", "string"),
+        ("date_of_birth", "date"),
+    ),
+    "providers": (
+        ("provider_id", "bigint"),
+        ("first_name", "string"),
+        ("last_name", "string"),
+        ("specialty_id", "bigint"),
+        ("department_id", "bigint"),
+    ),
+    "encounters": (
+        ("encounter_id", "bigint"),
+        ("patient_id", "bigint"),
+        ("provider_id", "bigint"),
+        ("encounter_type", "string"),
+        ("encounter_date", "timestamp_ntz"),
+        ("discharge_date", "timestamp_ntz"),
+    ),
+    "encounter_diagnoses": (
+        ("encounter_id", "bigint"),
+        ("diagnosis_id", "bigint"),
+    ),
+    "encounter_procedures": (
+        ("encounter_id", "bigint"),
+        ("procedure_id", "bigint"),
+    ),
+    "billing": (
+        ("bill_id", "bigint"),
+        ("encounter_id", "bigint"),
+        ("allowed_amount", "decimal(12,2)"),
+    ),
+    "provider_snapshots": (
+        ("provider_id", "bigint"),
+        ("first_name", "string"),
+        ("last_name", "string"),
+        ("specialty_id", "bigint"),
+        ("department_id", "bigint"),
+        ("snapshot_date", "date"),
+    ),
+    "encounter_changes": (
+        ("change_seq", "bigint"),
+        ("op", "string"),
+        ("encounter_id", "bigint"),
+        ("patient_id", "bigint"),
+        ("provider_id", "bigint"),
+        ("encounter_type", "string"),
+        ("encounter_date", "timestamp_ntz"),
+        ("discharge_date", "timestamp_ntz"),
+        ("changed_at", "timestamp_ntz"),
+    ),
 }
 
 # The ten tables the star schema is built from.
@@ -57,41 +96,97 @@ STAR_INPUTS = (
     "billing",
 )
 
-WAREHOUSE_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
-        "dim_date": (
-            "date_key int, full_date date, day int, month int, year int, quarter int, "
-            "week_of_year int, day_of_week int, is_weekend boolean, month_name string, "
-            "quarter_name string"
-        ),
-        "dim_patient": (
-            "patient_key bigint, patient_id bigint, first_name string, last_name string, "
-            "gender string, age_group string"
-        ),
-        "dim_specialty": "specialty_key bigint, specialty_id bigint, specialty_name string",
-        "dim_department": "department_key bigint, department_id bigint, department_name string",
-        "dim_provider": (
-            "provider_key bigint, provider_id bigint, full_name string, specialty_key bigint, "
-            "department_key bigint, effective_date date, end_date date, is_current boolean"
-        ),
-        "dim_encounter_type": "encounter_type_key bigint, encounter_type_name string",
-        "dim_diagnosis": (
-            "diagnosis_key bigint, diagnosis_id bigint, icd10_code string, description string"
-        ),
-        "dim_procedure": (
-            "procedure_key bigint, procedure_id bigint, cpt_code string, description string"
-        ),
-        "fact_encounter": (
-            "encounter_key bigint, encounter_id bigint, patient_key bigint, provider_key bigint, "
-            "encounter_type_key bigint, date_key int, total_allowed_amount decimal(12,2), "
-            "diagnosis_count int, procedure_count int"
-        ),
-        "bridge_encounter_diagnosis": "encounter_key bigint, diagnosis_key bigint",
-        "bridge_encounter_procedure": "encounter_key bigint, procedure_key bigint",
-    }.items()
+WAREHOUSE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "dim_date": (
+        ("date_key", "int"),
+        ("full_date", "date"),
+        ("day", "int"),
+        ("month", "int"),
+        ("year", "int"),
+        ("quarter", "int"),
+        ("week_of_year", "int"),
+        ("day_of_week", "int"),
+        ("is_weekend", "boolean"),
+        ("month_name", "string"),
+        ("quarter_name", "string"),
+    ),
+    "dim_patient": (
+        ("patient_key", "bigint"),
+        ("patient_id", "bigint"),
+        ("first_name", "string"),
+        ("last_name", "string"),
+        ("gender", "string"),
+        ("age_group", "string"),
+    ),
+    "dim_specialty": (
+        ("specialty_key", "bigint"),
+        ("specialty_id", "bigint"),
+        ("specialty_name", "string"),
+    ),
+    "dim_department": (
+        ("department_key", "bigint"),
+        ("department_id", "bigint"),
+        ("department_name", "string"),
+    ),
+    "dim_provider": (
+        ("provider_key", "bigint"),
+        ("provider_id", "bigint"),
+        ("full_name", "string"),
+        ("specialty_key", "bigint"),
+        ("department_key", "bigint"),
+        ("effective_date", "date"),
+        ("end_date", "date"),
+        ("is_current", "boolean"),
+    ),
+    "dim_encounter_type": (
+        ("encounter_type_key", "bigint"),
+        ("encounter_type_name", "string"),
+    ),
+    "dim_diagnosis": (
+        ("diagnosis_key", "bigint"),
+        ("diagnosis_id", "bigint"),
+        ("icd10_code", "string"),
+        ("description", "string"),
+    ),
+    "dim_procedure": (
+        ("procedure_key", "bigint"),
+        ("procedure_id", "bigint"),
+        ("cpt_code", "string"),
+        ("description", "string"),
+    ),
+    "fact_encounter": (
+        ("encounter_key", "bigint"),
+        ("encounter_id", "bigint"),
+        ("patient_key", "bigint"),
+        ("provider_key", "bigint"),
+        ("encounter_type_key", "bigint"),
+        ("date_key", "int"),
+        ("total_allowed_amount", "decimal(12,2)"),
+        ("diagnosis_count", "int"),
+        ("procedure_count", "int"),
+    ),
+    "bridge_encounter_diagnosis": (
+        ("encounter_key", "bigint"),
+        ("diagnosis_key", "bigint"),
+    ),
+    "bridge_encounter_procedure": (
+        ("encounter_key", "bigint"),
+        ("procedure_key", "bigint"),
+    ),
 }
 
+
+
+def ddl(columns: tuple[tuple[str, str], ...]) -> str:
+    """The columns as a Spark DDL schema string, e.g. ``"id bigint, name string"``."""
+    return ", ".join(f"{name} {type_}" for name, type_ in columns)
+
+
+def names(columns: tuple[tuple[str, str], ...]) -> list[str]:
+    """The column names, in order."""
+    return [name for name, _ in columns]
+
+
 # Dependency order of a build: dimensions, then the fact, then the bridges.
 WAREHOUSE_TABLES = tuple(WAREHOUSE_SCHEMAS)
 

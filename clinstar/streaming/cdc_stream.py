@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinstar.functions.workspace import new_path
 from clinstar.operators.history import ENCOUNTER_COLUMNS, latest_changes
-from clinstar.sources.schemas import SOURCE_SCHEMAS
+from clinstar.sources.schemas import SOURCE_SCHEMAS, ddl
 
 
 def _bucket(buckets: int) -> F.Column:
@@ -58,10 +58,11 @@ def apply_change_batch(
         F.col("_stored_seq").isNull() | (F.col("change_seq") > F.col("_stored_seq"))
     )
     is_delete = F.col("op") == "D"
+    column_types = dict(SOURCE_SCHEMAS["encounters"])
     replaced = winning.select(
         "encounter_id",
         *[
-            F.when(is_delete, F.lit(None).cast(SOURCE_SCHEMAS["encounters"][c].dataType))
+            F.when(is_delete, F.lit(None).cast(column_types[c]))
             .otherwise(F.col(c))
             .alias(c)
             for c in ENCOUNTER_COLUMNS[1:]
@@ -92,7 +93,7 @@ def stream_cdc_apply(
 
     The table must have been created with :func:`initialize_table`.
     """
-    feed = spark.readStream.schema(SOURCE_SCHEMAS["encounter_changes"]).parquet(landing)
+    feed = spark.readStream.schema(ddl(SOURCE_SCHEMAS["encounter_changes"])).parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply_change_batch(batch.sparkSession, batch, table, buckets)

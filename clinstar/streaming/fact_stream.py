@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinstar.plans.loading import incremental_load
-from clinstar.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from clinstar.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, ddl
 
 
 def empty_fact_build(spark: SparkSession, dims: dict[str, DataFrame], build: str) -> str:
@@ -22,7 +22,7 @@ def empty_fact_build(spark: SparkSession, dims: dict[str, DataFrame], build: str
         if name.startswith("dim_"):
             dims[name].write.parquet(f"{build}/{name}")
         else:
-            spark.createDataFrame([], schema).write.parquet(f"{build}/{name}")
+            spark.createDataFrame([], ddl(schema)).write.parquet(f"{build}/{name}")
     return build
 
 
@@ -39,7 +39,7 @@ def stream_fact_load(
     (``availableNow``); a later run with the same ``checkpoint`` picks up
     only files that arrived since.
     """
-    encounters = spark.readStream.schema(SOURCE_SCHEMAS["encounters"]).parquet(landing)
+    encounters = spark.readStream.schema(ddl(SOURCE_SCHEMAS["encounters"])).parquet(landing)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         incremental_load(batch.sparkSession, build, batch, src)
