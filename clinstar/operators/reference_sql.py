@@ -40,16 +40,32 @@ DEFINITIONS = (
 )
 
 
+# Packages whose folders hold statements, searched in this order.
+_PACKAGES = ("clinstar.operators", "clinstar.plans", "clinstar.sources")
+
+
 def sql_text(name: str) -> str:
     """The statement in ``name.sql`` as written."""
-    return (files(__package__) / f"{name}.sql").read_text().strip().rstrip(";")
+    for package in _PACKAGES:
+        path = files(package) / f"{name}.sql"
+        if path.is_file():
+            return path.read_text().strip().rstrip(";")
+    raise FileNotFoundError(f"no statement named {name}")
 
 
-def reference_sql(name: str) -> str:
-    """The statement in ``name.sql`` with the warehouse definitions it may use."""
-    main = sql_text(name)
-    upto = DEFINITIONS.index(name) if name in DEFINITIONS else len(DEFINITIONS)
-    ctes = ",\n".join(f"{d} AS (\n{sql_text(d)}\n)" for d in DEFINITIONS[:upto])
-    if not ctes:
+def with_definitions(main: str, upto: int | None = None) -> str:
+    """``main`` prefixed with the warehouse definitions (the first ``upto`` of them)."""
+    chosen = DEFINITIONS if upto is None else DEFINITIONS[:upto]
+    if not chosen:
         return main
+    ctes = ",\n".join(f"{d} AS (\n{sql_text(d)}\n)" for d in chosen)
+    if main[:5].upper() == "WITH ":
+        # The statement's own definitions follow the warehouse ones.
+        return f"WITH {ctes},\n{main[5:]}"
     return f"WITH {ctes}\n{main}"
+
+
+def reference_sql(name: str) -> str:
+    """The statement in ``name.sql`` with the warehouse definitions it may use."""
+    upto = DEFINITIONS.index(name) if name in DEFINITIONS else None
+    return with_definitions(sql_text(name), upto)
