@@ -78,13 +78,16 @@ def events_in_ranges(
     range_id: str,
     low_col: str,
     high_col: str,
+    event_id: str | None = None,
 ) -> DataFrame:
     """Count, for every range, the events of its group with ``low < time <= high``.
 
     ``events`` has ``group_col`` and ``time_col``; ``ranges`` has ``range_id``
     (unique), ``group_col``, ``low_col`` and ``high_col`` of the same type as
-    the event time. Returns ``(range_id, events)`` for every range with
-    non-NULL group and bounds.
+    the event time. ``event_id``, when given, is a unique event column used
+    to break ties, so many events of one group at one instant still spread
+    over several partitions. Returns ``(range_id, events)`` for every range
+    with non-NULL group and bounds.
 
     Instead of pairing each range with the events of its group, which is
     quadratic in the size of a group and puts a hot group in one task, both
@@ -97,7 +100,7 @@ def events_in_ranges(
         F.col(group_col).alias("_g"),
         F.col(time_col).alias("_t"),
         F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_rid"),
+        (F.col(event_id) if event_id else F.lit(None)).cast("bigint").alias("_rid"),
         F.lit(None).cast("int").alias("_side"),
     )
     valid = ranges.where(
@@ -122,6 +125,7 @@ def events_in_ranges(
     # the events at or before it.
     order = ["_g", "_t", "_kind", "_rid", "_side"]
     all_pos = with_positions(ev.unionByName(bounds), order, "_all_pos", start=0)
+    # Only bounds are numbered a second time; _rid of an event row is its tie-breaker.
     bound_pos = with_positions(
         all_pos.where(F.col("_kind") == 1), ["_all_pos"], "_bound_pos", start=0
     )

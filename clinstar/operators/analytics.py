@@ -125,13 +125,14 @@ def _stays_with_returns(src: dict[str, DataFrame], settings: WarehouseSettings)
         )
     )
     counts = events_in_ranges(
-        enc.select("patient_id", "encounter_date"),
+        enc.select("patient_id", "encounter_date", F.col("encounter_id").alias("_event")),
         stays,
         "patient_id",
         "encounter_date",
         "encounter_id",
         "_low",
         "_high",
+        event_id="_event",
     )
     return stays.join(counts, "encounter_id", "left").select(
         "encounter_id", "specialty_name", F.coalesce("events", F.lit(0)).alias("returns")
@@ -310,9 +311,9 @@ def _star_stay_returns(wh: dict[str, DataFrame], settings: WarehouseSettings, by
             high.alias("_high"),
         )
     )
-    events = fact.select("patient_key", when.alias("_when"))
+    events = fact.select("patient_key", when.alias("_when"), F.col("encounter_key").alias("_event"))
     counts = events_in_ranges(
-        events, stays, "patient_key", "_when", "encounter_key", "_low", "_high"
+        events, stays, "patient_key", "_when", "encounter_key", "_low", "_high", event_id="_event"
     )
     return stays.join(counts, "encounter_key").select("specialty_name", "events")
 

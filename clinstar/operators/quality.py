@@ -31,26 +31,55 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _rules_report(table: str, df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One aggregate over ``df`` counting each rule's failing rows, unpivoted to a report."""
-    counts = df.agg(*[F.count_if(bad).alias(f"_r{i}") for i, (_, bad) in enumerate(rules)])
-    stack = F.stack(
-        F.lit(len(rules)),
-        *[x for i, (name, _) in enumerate(rules) for x in (F.lit(name), F.col(f"_r{i}"))],
-    )
-    return counts.select(stack.alias("rule", "violations")).select(
-        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint")
-    )
+# A count rule: (check, table, rule name, condition marking a failing row).
+CountRule = tuple[str, str, str, Column]
+
+
+def _count_report(wh: dict[str, DataFrame], rules: list[CountRule]) -> DataFrame:
+    """Failing-row counts for count rules, as ``(check, table_name, rule, violations)``.
+
+    All rules of one table are computed in a single aggregate, so each table
+    is scanned once however many rules and checks refer to it.
+    """
+    by_table: dict[str, list[CountRule]] = {}
+    for rule in rules:
+        by_table.setdefault(rule[1], []).append(rule)
+    parts = []
+    for table, table_rules in by_table.items():
+        counts = wh[table].agg(
+            *[F.count_if(bad).alias(f"_r{i}") for i, (_, _, _, bad) in enumerate(table_rules)]
+        )
+        stack = F.stack(
+            F.lit(len(table_rules)),
+            *[
+                x
+                for i, (check, _, name, _) in enumerate(table_rules)
+                for x in (F.lit(check), F.lit(name), F.col(f"_r{i}"))
+            ],
+        )
+        parts.append(
+            counts.select(stack.alias("check", "rule", "violations")).select(
+                "check", F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint")
+            )
+        )
+    return _union(parts)
+
+
+def _without_check(report: DataFrame) -> DataFrame:
+    return report.select(*REPORT_COLUMNS)
+
+
+def not_null_rules() -> list[CountRule]:
+    return [
+        ("check_not_null", t, c, F.col(c).isNull())
+        for t, cols in REQUIRED_COLUMNS.items()
+        for c in cols
+    ]
 
 
 def check_not_null(wh: dict[str, DataFrame]) -> DataFrame:
     """NULL counts in the required columns of all eleven warehouse tables."""
-    return _union(
-        [
-            _rules_report(t, wh[t], [(c, F.col(c).isNull()) for c in cols])
-            for t, cols in REQUIRED_COLUMNS.items()
-        ]
-    )
+    return _without_check(_count_report(wh, not_null_rules()))
 
 
 def check_unique(wh: dict[str, DataFrame]) -> DataFrame:
@@ -92,7 +121,7 @@ def check_foreign_keys(wh: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_domains(wh: dict[str, DataFrame]) -> DataFrame:
+def domain_rules() -> list[CountRule]:
     """The ten value rules; a NULL value passes every rule."""
 
     def outside(col: str, low: int, high: int | None = None) -> Column:
@@ -100,44 +129,45 @@ def check_domains(wh: dict[str, DataFrame]) -> DataFrame:
         bad = c < low if high is None else ~c.between(low, high)
         return F.coalesce(bad, F.lit(False))
 
-    date_rules = [
-        ("day", outside("day", 1, 31)),
-        ("month", outside("month", 1, 12)),
-        ("year", outside("year", 1900)),
-        ("quarter", outside("quarter", 1, 4)),
-        ("week_of_year", outside("week_of_year", 1, 53)),
-        ("day_of_week", outside("day_of_week", 0, 6)),
-    ]
-    gender_rule = [
-        ("gender", F.coalesce(~F.col("gender").isin(*VALID_GENDERS), F.lit(False))),
-    ]
-    fact_rules = [
-        ("total_allowed_amount", outside("total_allowed_amount", 0)),
-        ("diagnosis_count", outside("diagnosis_count", 0)),
-        ("procedure_count", outside("procedure_count", 0)),
+    rules = [
+        ("dim_date", "day", outside("day", 1, 31)),
+        ("dim_date", "month", outside("month", 1, 12)),
+        ("dim_date", "year", outside("year", 1900)),
+        ("dim_date", "quarter", outside("quarter", 1, 4)),
+        ("dim_date", "week_of_year", outside("week_of_year", 1, 53)),
+        ("dim_date", "day_of_week", outside("day_of_week", 0, 6)),
+        ("dim_patient", "gender", F.coalesce(~F.col("gender").isin(*VALID_GENDERS), F.lit(False))),
+        ("fact_encounter", "total_allowed_amount", outside("total_allowed_amount", 0)),
+        ("fact_encounter", "diagnosis_count", outside("diagnosis_count", 0)),
+        ("fact_encounter", "procedure_count", outside("procedure_count", 0)),
     ]
-    return _union(
-        [
-            _rules_report("dim_date", wh["dim_date"], date_rules),
-            _rules_report("dim_patient", wh["dim_patient"], gender_rule),
-            _rules_report("fact_encounter", wh["fact_encounter"], fact_rules),
-        ]
-    )
+    return [("check_domains", t, c, bad) for t, c, bad in rules]
 
 
-def check_type_bounds(wh: dict[str, DataFrame]) -> DataFrame:
+def check_domains(wh: dict[str, DataFrame]) -> DataFrame:
+    """Rows breaking the ten value rules, per rule."""
+    return _without_check(_count_report(wh, domain_rules()))
+
+
+def type_bound_rules() -> list[CountRule]:
     """Values longer or larger than their warehouse column type, before any narrowing.
 
     Lengths count Unicode characters. An amount breaks decimal(12,2) when its
     magnitude reaches ten billion.
     """
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, col, limit in STRING_BOUNDS:
-        by_table.setdefault(table, []).append(
-            (col, F.coalesce(F.char_length(F.col(col)) > limit, F.lit(False)))
+    rules: list[CountRule] = [
+        (
+            "check_type_bounds",
+            table,
+            col,
+            F.coalesce(F.char_length(F.col(col)) > limit, F.lit(False)),
         )
-    by_table.setdefault("fact_encounter", []).append(
+        for table, col, limit in STRING_BOUNDS
+    ]
+    rules.append(
         (
+            "check_type_bounds",
+            "fact_encounter",
             "total_allowed_amount",
             F.coalesce(
                 F.abs(F.col("total_allowed_amount")) >= F.lit(AMOUNT_LIMIT).cast("decimal(22,2)"),
@@ -145,7 +175,12 @@ def check_type_bounds(wh: dict[str, DataFrame]) -> DataFrame:
             ),
         )
     )
-    return _union([_rules_report(t, wh[t], rules) for t, rules in by_table.items()])
+    return rules
+
+
+def check_type_bounds(wh: dict[str, DataFrame]) -> DataFrame:
+    """Over-long strings and over-large amounts, per bounded column."""
+    return _without_check(_count_report(wh, type_bound_rules()))
 
 
 def dq_row_counts(wh: dict[str, DataFrame]) -> DataFrame:
@@ -228,55 +263,51 @@ def dq_reconcile_counts(src: dict[str, DataFrame], wh: dict[str, DataFrame]) ->
 BLOCKING_CHECKS = ("check_not_null", "check_unique", "check_foreign_keys")
 
 
+def load_rules() -> list[CountRule]:
+    """The fact's missing-key and negative-total counts."""
+    return [
+        ("dq_null_keys", "fact_encounter", "null_patient_key", F.col("patient_key").isNull()),
+        ("dq_null_keys", "fact_encounter", "null_provider_key", F.col("provider_key").isNull()),
+        (
+            "dq_negative_revenue",
+            "fact_encounter",
+            "negative_revenue",
+            F.coalesce(F.col("total_allowed_amount") < 0, F.lit(False)),
+        ),
+    ]
+
+
 def warehouse_validation_report(wh: dict[str, DataFrame]) -> DataFrame:
-    """All schema checks plus the load checks of one build, labelled by check."""
-    fact = wh["fact_encounter"]
+    """All schema checks plus the load checks of one build, labelled by check.
+
+    Every count-style rule of a table (not-null, domain, type bound, missing
+    keys, negative totals) comes from one scan of that table; uniqueness,
+    foreign keys and repeated encounter ids add one aggregate or anti join
+    per key.
+    """
+    counted = _count_report(
+        wh, not_null_rules() + domain_rules() + type_bound_rules() + load_rules()
+    )
 
     def labelled(check: str, report: DataFrame) -> DataFrame:
         return report.select(F.lit(check).alias("check"), *REPORT_COLUMNS)
 
-    nulls = dq_null_keys(fact)
-    load_rows = [
-        labelled(
-            "dq_null_keys",
-            nulls.select(
-                F.lit("fact_encounter").alias("table_name"),
-                F.stack(
-                    F.lit(2),
-                    F.lit("null_patient_key"),
-                    F.col("null_patient_keys"),
-                    F.lit("null_provider_key"),
-                    F.col("null_provider_keys"),
-                ).alias("rule", "violations"),
-            ),
-        ),
-        labelled(
-            "dq_negative_revenue",
-            dq_negative_revenue(fact).select(
-                F.lit("fact_encounter").alias("table_name"),
-                F.lit("negative_revenue").alias("rule"),
-                F.col("negative_revenue").alias("violations"),
-            ),
-        ),
-        labelled(
-            "dq_duplicate_encounters",
-            dq_duplicate_encounters(fact).agg(
-                F.count(F.lit(1)).cast("bigint").alias("violations")
-            ).select(
-                F.lit("fact_encounter").alias("table_name"),
-                F.lit("duplicate_encounter_id").alias("rule"),
-                "violations",
-            ),
-        ),
-    ]
-    schema_rows = [
-        labelled("check_not_null", check_not_null(wh)),
-        labelled("check_unique", check_unique(wh)),
-        labelled("check_foreign_keys", check_foreign_keys(wh)),
-        labelled("check_domains", check_domains(wh)),
-        labelled("check_type_bounds", check_type_bounds(wh)),
-    ]
-    return _union(schema_rows + load_rows)
+    duplicates = dq_duplicate_encounters(wh["fact_encounter"]).agg(
+        F.count(F.lit(1)).cast("bigint").alias("violations")
+    ).select(
+        F.lit("dq_duplicate_encounters").alias("check"),
+        F.lit("fact_encounter").alias("table_name"),
+        F.lit("duplicate_encounter_id").alias("rule"),
+        "violations",
+    )
+    return _union(
+        [
+            counted,
+            labelled("check_unique", check_unique(wh)),
+            labelled("check_foreign_keys", check_foreign_keys(wh)),
+            duplicates,
+        ]
+    )
 
 
 def blocking_violations(report: DataFrame) -> DataFrame:
