@@ -38,6 +38,25 @@ def distinct_encounters(encounters: DataFrame) -> DataFrame:
     return encounters.repartition("encounter_id").distinct()
 
 
+def link_counts(links: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    """Per encounter: distinct non-NULL ids (``{prefix}_distinct``) and link rows (``{prefix}_rows``).
+
+    The links are hash-partitioned by encounter_id once; both aggregates
+    (per link value, then per encounter) run on that partitioning, so the
+    largest table is shuffled once instead of twice as a distinct count
+    would.
+    """
+    per_value = (
+        links.repartition("encounter_id")
+        .groupBy("encounter_id", id_col)
+        .agg(F.count(F.lit(1)).alias("_link_rows"))
+    )
+    return per_value.groupBy("encounter_id").agg(
+        F.count(id_col).alias(f"{prefix}_distinct"),
+        F.sum("_link_rows").alias(f"{prefix}_rows"),
+    )
+
+
 def encounter_measures(
     billing: DataFrame, encounter_diagnoses: DataFrame, encounter_procedures: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,14 +67,8 @@ def encounter_measures(
     non-NULL id count and the raw link row count.
     """
     bills = billing.groupBy("encounter_id").agg(F.sum("allowed_amount").alias("billed"))
-    dx = encounter_diagnoses.groupBy("encounter_id").agg(
-        F.count_distinct("diagnosis_id").alias("dx_distinct"),
-        F.count(F.lit(1)).alias("dx_rows"),
-    )
-    px = encounter_procedures.groupBy("encounter_id").agg(
-        F.count_distinct("procedure_id").alias("px_distinct"),
-        F.count(F.lit(1)).alias("px_rows"),
-    )
+    dx = link_counts(encounter_diagnoses, "diagnosis_id", "dx")
+    px = link_counts(encounter_procedures, "procedure_id", "px")
     return bills, dx, px
 
 
@@ -234,7 +247,10 @@ def _bridge(
     # per encounter_id and one dimension row per id, so no distinct is needed
     # after them.
     distinct_links = (
-        links.where(F.col(id_col).isNotNull()).select("encounter_id", id_col).distinct()
+        links.where(F.col(id_col).isNotNull())
+        .select("encounter_id", id_col)
+        .repartition("encounter_id")
+        .distinct()
     )
     return (
         distinct_links.join(fact.select("encounter_id", "encounter_key"), "encounter_id")
