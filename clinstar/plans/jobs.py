@@ -239,9 +239,20 @@ def dq_reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dq_load_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label every encounter, write the rejected ones to a quarantine table, report all labels."""
+    from clinstar.plans.warehouse import gate_encounters
+
     src = read_star_sources(spark, sf_dir)
-    gate = quality.dq_load_gate(src["encounters"], src["patients"], star(spark, sf_dir)["dim_provider"])
-    return gate.select("encounter_id", "accepted", "broken_rules")
+    # The raw tables are known to hold rejects; the report is the point here.
+    _, labelled = gate_encounters(
+        spark,
+        src["encounters"],
+        src["patients"],
+        star(spark, sf_dir)["dim_provider"],
+        new_path(spark, "quarantine"),
+        allow_rejects=True,
+    )
+    return labelled.select("encounter_id", "accepted", "broken_rules")
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:

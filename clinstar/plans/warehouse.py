@@ -21,10 +21,21 @@ from pyspark.sql import functions as F
 
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
-from clinstar.operators.quality import blocking_violations, warehouse_validation_report
+from clinstar.operators.quality import (
+    blocking_violations,
+    dq_load_gate,
+    warehouse_validation_report,
+)
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 from clinstar.sources.reader import read_sources
-from clinstar.sources.schemas import STAR_INPUTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, names
+from clinstar.sources.schemas import (
+    SOURCE_SCHEMAS,
+    STAR_INPUTS,
+    WAREHOUSE_SCHEMAS,
+    WAREHOUSE_TABLES,
+    ddl,
+    names,
+)
 
 DIMENSION_TABLES = WAREHOUSE_TABLES[:8]
 
@@ -33,6 +44,38 @@ class PublishBlocked(RuntimeError):
     """The validation report of a build found violations that forbid publishing it."""
 
 
+class RejectedRows(RuntimeError):
+    """The load gate quarantined rows and the load does not allow rejects."""
+
+
+def gate_encounters(
+    spark: SparkSession,
+    encounters: DataFrame,
+    patients: DataFrame,
+    dim_provider: DataFrame,
+    quarantine: str,
+    allow_rejects: bool = False,
+    settings: WarehouseSettings = DEFAULT_SETTINGS,
+) -> tuple[DataFrame, DataFrame]:
+    """Split raw encounters into accepted rows and a written quarantine table.
+
+    Every encounter is labelled with the rules it breaks; rejected rows are
+    written with their rules to ``quarantine``. Any reject raises
+    :class:`RejectedRows` unless ``allow_rejects``. Returns ``(accepted
+    encounters, labelled rows)``; the accepted rows carry the source columns
+    and can be passed on to the fact load.
+    """
+    labelled_path = f"{quarantine}/_labelled"
+    dq_load_gate(encounters, patients, dim_provider, settings).write.parquet(labelled_path)
+    labelled = spark.read.parquet(labelled_path)
+    labelled.where(~F.col("accepted")).write.parquet(f"{quarantine}/rejected")
+    rejected = spark.read.parquet(f"{quarantine}/rejected")
+    if not allow_rejects and rejected.limit(1).count() > 0:
+        raise RejectedRows(f"encounters were quarantined in {quarantine}/rejected")
+    accepted = labelled.where(F.col("accepted")).select(*names(SOURCE_SCHEMAS["encounters"]))
+    return accepted, labelled
+
+
 def _write_table(df: DataFrame, path: str, name: str) -> DataFrame:
     df.select(*names(WAREHOUSE_SCHEMAS[name])).write.mode("overwrite").parquet(f"{path}/{name}")
     return df.sparkSession.read.parquet(f"{path}/{name}")
@@ -113,6 +156,13 @@ def build_dimensions(
     }
 
 
+def create_warehouse(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Create the eleven warehouse tables empty, with their declared column types."""
+    for name, columns in WAREHOUSE_SCHEMAS.items():
+        spark.createDataFrame([], ddl(columns)).write.parquet(f"{path}/{name}")
+    return read_star(spark, path)
+
+
 def read_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The eleven tables of a written build."""
     return {name: spark.read.parquet(f"{path}/{name}") for name in WAREHOUSE_TABLES}

@@ -18,11 +18,11 @@ from clinstar.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, ddl
 
 def empty_fact_build(spark: SparkSession, dims: dict[str, DataFrame], build: str) -> str:
     """A warehouse folder holding ``dims`` and an empty fact and bridges to stream into."""
-    for name, schema in WAREHOUSE_SCHEMAS.items():
+    for name, columns in WAREHOUSE_SCHEMAS.items():
         if name.startswith("dim_"):
             dims[name].write.parquet(f"{build}/{name}")
         else:
-            spark.createDataFrame([], ddl(schema)).write.parquet(f"{build}/{name}")
+            spark.createDataFrame([], ddl(columns)).write.parquet(f"{build}/{name}")
     return build
 
 
