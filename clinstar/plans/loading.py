@@ -276,29 +276,36 @@ def replay_provider_history(
     dim_specialty: DataFrame,
     dim_department: DataFrame,
     root: str,
+    dates_per_write: int | None = None,
 ) -> DataFrame:
-    """Apply every snapshot date not yet applied, store the dimension, and return it.
-
-    Each run writes the history to a new folder under ``root`` together with
-    the last snapshot date it reflects, then publishes that folder. A rerun
-    after a stop starts from the published history and applies only later
-    snapshots, so replaying changes nothing.
+    """Apply every snapshot date not yet applied, storing the dimension as it goes.
+
+    Pending snapshot dates are applied in ascending order, ``dates_per_write``
+    at a time (all at once by default; 1 writes the dimension after every
+    snapshot). Each write goes to a new folder under ``root`` together with
+    the last snapshot date it reflects and is then published. A rerun after a
+    stop starts from the published history and applies only later snapshots,
+    so replaying changes nothing.
     """
     current = published_build(spark, root)
     if current is None:
-        start, done = dim_provider, None
+        history, done = dim_provider, None
     else:
         stored = spark.read.parquet(current)
-        start = stored.drop("applied_through")
+        history = stored.drop("applied_through")
         done = stored.agg(F.max("applied_through")).first()[0]
     pending = provider_snapshots
     if done is not None:
         pending = pending.where(F.col("snapshot_date") > F.lit(done))
-    last = provider_snapshots.agg(F.max("snapshot_date")).first()[0]
-    if last is None or (done is not None and last <= done):
-        return start
-    history = apply_snapshots(start, pending, dim_specialty, dim_department)
-    folder = f"{root}/history-{uuid.uuid4().hex[:12]}"
-    history.withColumn("applied_through", F.lit(last)).write.parquet(folder)
-    publish(spark, root, folder)
-    return spark.read.parquet(folder).drop("applied_through")
+    # One value per snapshot date: a short list, bounded by the extract schedule.
+    dates = sorted(r[0] for r in pending.select("snapshot_date").distinct().collect())
+    step = dates_per_write or max(1, len(dates))
+    for i in range(0, len(dates), step):
+        chunk = dates[i : i + step]
+        rows = pending.where(F.col("snapshot_date").between(chunk[0], chunk[-1]))
+        applied = apply_snapshots(history, rows, dim_specialty, dim_department)
+        folder = f"{root}/history-{uuid.uuid4().hex[:12]}"
+        applied.withColumn("applied_through", F.lit(chunk[-1])).write.parquet(folder)
+        publish(spark, root, folder)
+        history = spark.read.parquet(folder).drop("applied_through")
+    return history

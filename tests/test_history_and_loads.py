@@ -174,3 +174,36 @@ def test_partitioned_fact_replaces_one_year(spark, small_dir):
     assert _rows(after.where(F.col("year") != 2020)) == [r for r in before if r[-1] != 2020]
     loading.write_years(loading.with_year(fact), path)
     assert _rows(spark.read.parquet(path)) == before
+
+
+def test_replay_writes_per_snapshot_and_resumes(spark):
+    spec, dept, dim = _dims(spark)
+    snaps = _snapshots(spark)
+    root = new_path(spark, "history")
+    first = snaps.where(F.col("snapshot_date") <= dt.date(2016, 3, 31))
+    loading.replay_provider_history(spark, dim, first, spec, dept, root, dates_per_write=1)
+    # A later run sees all snapshots but applies only the ones after the stop.
+    resumed = loading.replay_provider_history(spark, dim, snaps, spec, dept, root, dates_per_write=1)
+    assert _rows(resumed) == _rows(apply_snapshots(dim, snaps, spec, dept))
+    again = loading.replay_provider_history(spark, dim, snaps, spec, dept, root)
+    assert _rows(again) == _rows(resumed)
+
+
+def test_load_gate_quarantines_rejects(spark, small_dir):
+    import pytest
+
+    from clinstar.plans.warehouse import RejectedRows, gate_encounters
+
+    src = read_sources(spark, small_dir, ("encounters", "patients"))
+    from clinstar.plans import jobs
+
+    dim_provider = jobs.star(spark, small_dir)["dim_provider"]
+    with pytest.raises(RejectedRows):
+        gate_encounters(spark, src["encounters"], src["patients"], dim_provider, new_path(spark, "q"))
+    root = new_path(spark, "q")
+    accepted, labelled = gate_encounters(
+        spark, src["encounters"], src["patients"], dim_provider, root, allow_rejects=True
+    )
+    rejected = spark.read.parquet(f"{root}/rejected")
+    assert accepted.count() + rejected.count() == labelled.count()
+    assert rejected.where(F.size("broken_rules") == 0).count() == 0
