@@ -33,33 +33,46 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # A count rule: (check, table, rule name, condition marking a failing row).
 CountRule = tuple[str, str, str, Column]
+# A key rule: (check, table, rule name, key columns); it counts repeated key values.
+KeyRule = tuple[str, str, str, tuple[str, ...]]
 
 
-def _count_report(wh: dict[str, DataFrame], rules: list[CountRule]) -> DataFrame:
-    """Failing-row counts for count rules, as ``(check, table_name, rule, violations)``.
+def _violations(rule: CountRule | KeyRule) -> Column:
+    _, _, _, body = rule
+    if isinstance(body, tuple):
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in body])
+        # Rows with every key column set, minus their distinct key values;
+        # a multi-column distinct count skips rows with any NULL key column.
+        return F.count_if(present) - F.count_distinct(*[F.col(c) for c in body])
+    return F.count_if(body)
+
+
+def _count_report(wh: dict[str, DataFrame], rules: list[CountRule | KeyRule]) -> DataFrame:
+    """Failing-row counts for count and key rules, as ``(check, table_name, rule, violations)``.
 
     All rules of one table are computed in a single aggregate, so each table
-    is scanned once however many rules and checks refer to it.
+    is scanned once however many rules and checks refer to it. Key rules use
+    exact distinct counts, which Spark computes with one shuffle per table.
     """
-    by_table: dict[str, list[CountRule]] = {}
+    by_table: dict[str, list[CountRule | KeyRule]] = {}
     for rule in rules:
         by_table.setdefault(rule[1], []).append(rule)
     parts = []
     for table, table_rules in by_table.items():
         counts = wh[table].agg(
-            *[F.count_if(bad).alias(f"_r{i}") for i, (_, _, _, bad) in enumerate(table_rules)]
+            *[_violations(rule).alias(f"_r{i}") for i, rule in enumerate(table_rules)]
         )
         stack = F.stack(
             F.lit(len(table_rules)),
             *[
                 x
                 for i, (check, _, name, _) in enumerate(table_rules)
-                for x in (F.lit(check), F.lit(name), F.col(f"_r{i}"))
+                for x in (F.lit(check), F.lit(name), F.col(f"_r{i}").cast("bigint"))
             ],
         )
         parts.append(
             counts.select(stack.alias("check", "rule", "violations")).select(
-                "check", F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint")
+                "check", F.lit(table).alias("table_name"), "rule", "violations"
             )
         )
     return _union(parts)
@@ -82,29 +95,17 @@ def check_not_null(wh: dict[str, DataFrame]) -> DataFrame:
     return _without_check(_count_report(wh, not_null_rules()))
 
 
-def check_unique(wh: dict[str, DataFrame]) -> DataFrame:
-    """Repeated key values: non-NULL rows minus their distinct key values, per key.
+def key_rules() -> list[KeyRule]:
+    return [
+        ("check_unique", table, ",".join(key), key)
+        for table, keys in UNIQUE_KEYS.items()
+        for key in keys
+    ]
 
-    The distinct count comes from a ``groupBy`` on the key (a shuffle with
-    map-side combine), never from collecting keys in one place.
-    """
-    parts = []
-    for table, keys in UNIQUE_KEYS.items():
-        for key in keys:
-            present = wh[table].select(*key).where(
-                reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            )
-            per_key = present.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            parts.append(
-                per_key.agg(
-                    F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")
-                ).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(",".join(key)).alias("rule"),
-                    "violations",
-                )
-            )
-    return _union(parts)
+
+def check_unique(wh: dict[str, DataFrame]) -> DataFrame:
+    """Repeated key values: non-NULL rows minus their distinct key values, per key."""
+    return _without_check(_count_report(wh, key_rules()))
 
 
 def check_foreign_keys(wh: dict[str, DataFrame]) -> DataFrame:
@@ -280,13 +281,13 @@ def load_rules() -> list[CountRule]:
 def warehouse_validation_report(wh: dict[str, DataFrame]) -> DataFrame:
     """All schema checks plus the load checks of one build, labelled by check.
 
-    Every count-style rule of a table (not-null, domain, type bound, missing
-    keys, negative totals) comes from one scan of that table; uniqueness,
-    foreign keys and repeated encounter ids add one aggregate or anti join
-    per key.
+    Every rule of a table that is a count (not-null, uniqueness, domain, type
+    bound, missing keys, negative totals) comes from one aggregate over that
+    table; foreign keys add one anti join each and repeated encounter ids one
+    aggregate.
     """
     counted = _count_report(
-        wh, not_null_rules() + domain_rules() + type_bound_rules() + load_rules()
+        wh, not_null_rules() + key_rules() + domain_rules() + type_bound_rules() + load_rules()
     )
 
     def labelled(check: str, report: DataFrame) -> DataFrame:
@@ -303,7 +304,6 @@ def warehouse_validation_report(wh: dict[str, DataFrame]) -> DataFrame:
     return _union(
         [
             counted,
-            labelled("check_unique", check_unique(wh)),
             labelled("check_foreign_keys", check_foreign_keys(wh)),
             duplicates,
         ]
