@@ -22,6 +22,8 @@ DEFINITIONS = (
     "dim_encounter_type",
     "dim_diagnosis",
     "dim_procedure",
+    "provider_history",
+    "provider_version_on_date",
     "fact_encounter",
     "bridge_encounter_diagnosis",
     "bridge_encounter_procedure",
