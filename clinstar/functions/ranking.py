@@ -27,47 +27,65 @@ def _as_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def with_positions(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    name: str,
-    start: int = 1,
-    partitions: int | None = None,
+def _staged(
+    df: DataFrame, order_by: Sequence[str | Column], label: str, partitions: int | None
 ) -> DataFrame:
-    """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
+    """Rows range-partitioned and sorted on ``order_by``, written once and read back.
 
-    Rows that tie on every ordering column receive distinct consecutive
-    numbers in an unspecified order, so callers order by a unique key when
-    the numbers must be reproducible. The result does not depend on file
-    order, partitioning or cluster size.
+    Adds ``_pos_part`` (range partition index, in sort order) and
+    ``_pos_in_part`` (0-based position within the partition).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_columns(order_by)
-    staged_path = new_path(spark, f"positions-{name}")
+    staged_path = new_path(spark, f"positions-{label}")
     (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_pos_id", F.monotonically_increasing_id())
         .write.parquet(staged_path)
     )
-    staged = (
+    return (
         spark.read.parquet(staged_path)
         .withColumn("_pos_part", F.shiftright("_pos_id", 33))
         .withColumn("_pos_in_part", F.col("_pos_id").bitwiseAND(F.lit(_LOW_BITS)))
+        .drop("_pos_id")
     )
-    # One row per partition: bounded by the partition count, safe to broadcast
-    # and to total in a single task.
-    counts = staged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_rows"))
+
+
+def _partition_offsets(rows: DataFrame, name: str) -> DataFrame:
+    """``(_pos_part, name)``: the number of ``rows`` in all earlier partitions.
+
+    One row per partition: bounded by the partition count, safe to broadcast
+    and to total in a single task.
+    """
+    counts = rows.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_rows"))
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_pos_part",
-        F.coalesce(F.sum("_pos_rows").over(before), F.lit(0)).alias("_pos_offset"),
+    return counts.select(
+        "_pos_part", F.coalesce(F.sum("_pos_rows").over(before), F.lit(0)).alias(name)
     )
+
+
+def with_positions(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str,
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
+
+    Rows that tie on every ordering column receive distinct consecutive
+    numbers in an unspecified order, so callers order by a unique key when
+    the numbers must be reproducible. The result does not depend on file
+    order, partitioning or cluster size.
+    """
+    staged = _staged(df, order_by, name, partitions)
+    offsets = _partition_offsets(staged, "_pos_offset")
     numbered = staged.join(F.broadcast(offsets), "_pos_part").withColumn(
         name, (F.lit(start) + F.col("_pos_offset") + F.col("_pos_in_part")).cast("bigint")
     )
-    return numbered.drop("_pos_id", "_pos_part", "_pos_in_part", "_pos_offset")
+    return numbered.drop("_pos_part", "_pos_in_part", "_pos_offset")
 
 
 def events_in_ranges(
@@ -94,7 +112,7 @@ def events_in_ranges(
     bounds are placed into the sorted event list: the number of events up to
     a bound is the bound's position among events and bounds together minus its
     position among bounds alone. The difference between the two bounds is the
-    count. Both positions come from :func:`with_positions`.
+    count. The sort is staged once, as in :func:`with_positions`.
     """
     ev = events.where(F.col(group_col).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(group_col).alias("_g"),
@@ -121,15 +139,25 @@ def events_in_ranges(
             F.lit(1).alias("_side"),
         )
     )
-    # Events sort before bounds at an equal time, so a bound's position counts
-    # the events at or before it.
+    # Events sort before bounds at an equal time, so the events counted before
+    # a bound are those at or before its time.
     order = ["_g", "_t", "_kind", "_rid", "_side"]
-    all_pos = with_positions(ev.unionByName(bounds), order, "_all_pos", start=0)
-    # Only bounds are numbered a second time; _rid of an event row is its tie-breaker.
-    bound_pos = with_positions(
-        all_pos.where(F.col("_kind") == 1), ["_all_pos"], "_bound_pos", start=0
+    staged = _staged(ev.unionByName(bounds), order, "ranges", None)
+    event_offsets = _partition_offsets(staged.where(F.col("_kind") == 0), "_events_before")
+    # Within a partition, events before a bound = its position minus the
+    # bounds before it. The window groups one range partition's bounds, which
+    # the range partitioning keeps to a bounded size.
+    in_part = Window.partitionBy("_pos_part").orderBy("_pos_in_part")
+    placed = (
+        staged.where(F.col("_kind") == 1)
+        .withColumn("_bounds_before", F.row_number().over(in_part) - 1)
+        .join(F.broadcast(event_offsets), "_pos_part", "left")
+    )
+    up_to = (
+        F.coalesce(F.col("_events_before"), F.lit(0))
+        + F.col("_pos_in_part")
+        - F.col("_bounds_before")
     )
-    up_to = F.col("_all_pos") - F.col("_bound_pos")
-    return bound_pos.groupBy(F.col("_rid").alias(range_id)).agg(
+    return placed.groupBy(F.col("_rid").alias(range_id)).agg(
         F.sum(F.when(F.col("_side") == 1, up_to).otherwise(-up_to)).alias("events")
     )
