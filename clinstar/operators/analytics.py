@@ -370,32 +370,70 @@ def star_revenue_by_specialty_month(wh: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def star_aggregate(wh: dict[str, DataFrame]) -> DataFrame:
-    """Encounters, revenue and link counts by patient age group, department and year."""
-    per_key = (
-        wh["fact_encounter"]
-        .join(_calendar(wh, "year"), "date_key")
-        .groupBy("patient_key", "provider_key", "year")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("total_allowed_amount").alias("_amt"),
-            F.sum("diagnosis_count").alias("_dx"),
-            F.sum("procedure_count").alias("_px"),
-        )
-    )
-    departments = wh["dim_provider"].select("provider_key", "department_key").join(
-        wh["dim_department"].select("department_key", "department_name"), "department_key"
-    )
-    return (
-        per_key.join(wh["dim_patient"].select("patient_key", "age_group"), "patient_key")
-        .join(departments, "provider_key")
-        .groupBy("age_group", "department_name", "year")
-        .agg(
-            F.sum("_n").cast("bigint").alias("encounters"),
-            F.sum("_amt").cast("decimal(22,2)").alias("total_revenue"),
-            F.sum("_dx").cast("bigint").alias("diagnosis_links"),
-            F.sum("_px").cast("bigint").alias("procedure_links"),
-        )
+# Dimension attributes the star can be sliced by: attribute -> (fact key, lookup
+# builder). Each lookup maps one fact key to the attribute.
+def _attribute_lookups(wh: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
+    provider = wh["dim_provider"].select("provider_key", "specialty_key", "department_key")
+    return {
+        "age_group": ("patient_key", wh["dim_patient"].select("patient_key", "age_group")),
+        "gender": ("patient_key", wh["dim_patient"].select("patient_key", "gender")),
+        "department_name": (
+            "provider_key",
+            provider.join(wh["dim_department"], "department_key").select(
+                "provider_key", "department_name"
+            ),
+        ),
+        "specialty_name": (
+            "provider_key",
+            provider.join(wh["dim_specialty"], "specialty_key").select(
+                "provider_key", "specialty_name"
+            ),
+        ),
+        "encounter_type_name": (
+            "encounter_type_key",
+            wh["dim_encounter_type"].select("encounter_type_key", "encounter_type_name"),
+        ),
+        **{
+            col: ("date_key", F.broadcast(wh["dim_date"].select("date_key", col)))
+            for col in ("year", "quarter", "month", "quarter_name", "month_name", "is_weekend")
+        },
+    }
+
+
+def star_aggregate(
+    wh: dict[str, DataFrame],
+    by: tuple[str, ...] = ("age_group", "department_name", "year"),
+    where: Column | None = None,
+    where_uses: tuple[str, ...] = (),
+) -> DataFrame:
+    """Encounters, revenue and link counts grouped by dimension attributes.
+
+    ``by`` names attributes of the patient, provider (department, specialty),
+    encounter type and calendar dimensions; ``where`` filters on attributes,
+    and ``where_uses`` names those it uses that are not in ``by``. Facts whose lookup fails (for calendar attributes: dated
+    outside the calendar) are left out. The fact is first reduced per
+    combination of the dimension keys involved, so the dimension joins see
+    one row per key combination instead of one per encounter.
+    """
+    lookups = _attribute_lookups(wh)
+    wanted = list(by) + [c for c in where_uses if c not in by]
+    keys = sorted({lookups[a][0] for a in wanted})
+    per_key = wh["fact_encounter"].groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_allowed_amount").alias("_amt"),
+        F.sum("diagnosis_count").alias("_dx"),
+        F.sum("procedure_count").alias("_px"),
+    )
+    for attribute in wanted:
+        key, lookup = lookups[attribute]
+        per_key = per_key.join(lookup, key)
+    if where is not None:
+        per_key = per_key.where(where)
+    return per_key.groupBy(*by).agg(
+        F.sum("_n").cast("bigint").alias("encounters"),
+        F.sum("_amt").cast("decimal(22,2)").alias("total_revenue"),
+        F.sum("_dx").cast("bigint").alias("diagnosis_links"),
+        F.sum("_px").cast("bigint").alias("procedure_links"),
     )
 
 

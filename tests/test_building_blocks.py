@@ -161,3 +161,25 @@ def test_fact_measures_count_each_bill_once(spark):
     }
     # Four diagnosis link rows by two procedure link rows.
     assert inflated[1] == Decimal("160.00") and inflated[2] == Decimal("-5.00")
+
+
+def test_star_aggregate_slices_match_direct_grouping(spark, small_dir):
+    from clinstar.operators.analytics import star_aggregate
+    from clinstar.plans import jobs
+
+    wh = jobs.star(spark, small_dir)
+    sliced = star_aggregate(
+        wh, by=("specialty_name", "quarter"), where=F.col("gender") == "F", where_uses=("gender",)
+    )
+    direct = (
+        wh["fact_encounter"]
+        .join(wh["dim_patient"].where(F.col("gender") == "F"), "patient_key")
+        .join(wh["dim_provider"], "provider_key")
+        .join(wh["dim_specialty"], "specialty_key")
+        .join(wh["dim_date"], "date_key")
+        .groupBy("specialty_name", "quarter")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_allowed_amount").alias("amt"))
+    )
+    got = sorted((r.specialty_name, r.quarter, r.encounters, r.total_revenue) for r in sliced.collect())
+    want = sorted((r.specialty_name, r.quarter, r.n, r.amt) for r in direct.collect())
+    assert got == want and got
