@@ -216,6 +216,31 @@ def readmissions_next_visit(
     )
 
 
+def length_of_stay_by_type(src: dict[str, DataFrame]) -> DataFrame:
+    """Length of stay per encounter type and admission year, on the raw encounters.
+
+    Encounters once each, with a type and a discharge no earlier than the
+    admission (discharges before admission are data errors and are left
+    out). ``stays`` counts them; ``avg_days`` and ``max_days`` are the mean
+    and longest stay in days, from the full timestamps, rounded to four
+    decimals.
+    """
+    stays = src["encounters"].distinct().where(
+        F.col("encounter_type").isNotNull()
+        & F.col("discharge_date").isNotNull()
+        & (F.col("discharge_date") >= F.col("encounter_date"))
+    )
+    days = F.timestamp_diff("MICROSECOND", F.col("encounter_date"), F.col("discharge_date")) / 86400e6
+    return (
+        stays.groupBy("encounter_type", F.year("encounter_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("stays"),
+            F.round(F.avg(days), 4).alias("avg_days"),
+            F.round(F.max(days), 4).alias("max_days"),
+        )
+    )
+
+
 def join_fanout_profile(src: dict[str, DataFrame]) -> DataFrame:
     """How many pair rows joining diagnosis links to procedure links produces, by links per encounter."""
     dx = src["encounter_diagnoses"].groupBy("encounter_id").agg(

@@ -155,6 +155,10 @@ def readmission_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.readmission_rate(read_star_sources(spark, sf_dir))
 
 
+def length_of_stay_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.length_of_stay_by_type(read_star_sources(spark, sf_dir))
+
+
 def join_fanout_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.join_fanout_profile(read_star_sources(spark, sf_dir))
 
