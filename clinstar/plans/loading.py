@@ -240,14 +240,15 @@ def rebuild_changed_years(
     in_years = changed.join(
         touched, F.year(changed["encounter_date"]) == touched["year"], "left_semi"
     )
+    ids = in_years.select("encounter_id")
     rebuilt = fact_ops.build_fact(
         in_years,
         dims["dim_patient"],
         fact_ops.current_provider_keys(dims["dim_provider"]),
         dims["dim_encounter_type"],
-        src["billing"],
-        src["encounter_diagnoses"],
-        src["encounter_procedures"],
+        src["billing"].join(ids, "encounter_id", "left_semi"),
+        src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
+        src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
     )
     old_keys = stored.select("encounter_id", F.col("encounter_key").alias("_old_key"))
     top = stored.agg(F.max("encounter_key")).first()[0] or 0

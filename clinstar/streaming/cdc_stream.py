@@ -1,94 +1,55 @@
 """Applying the encounter change feed as a restartable stream.
 
-The encounters table is stored with two bookkeeping columns: ``change_seq``
-of the last change applied to the row (NULL for rows never changed) and
-``deleted`` (a kept tombstone). A change is applied only when its sequence
-number is higher than the stored one, so changes arriving out of order, a
-micro-batch replayed after a restart, or a batch that stopped half-way all
-end in the same table. The table is partitioned by a hash bucket of
-``encounter_id`` and each batch rewrites only the buckets it touches.
+The encounters table is stored merge-on-read: a ``base`` folder with the
+starting rows and an append-only ``changes`` folder. Each micro-batch appends
+the last change per encounter it carries; the current table is the base with
+the log applied by :func:`clinstar.operators.history.cdc_apply`, where the
+highest sequence number per encounter wins. A batch's cost therefore grows
+with the batch, not with the table. Changes arriving out of order, a batch
+replayed after a restart, or one that stopped half-way all resolve to the
+same table, because resolution keeps only the highest sequence number.
+:func:`compact` folds the log into a new base when it has grown.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clinstar.functions.workspace import new_path
-from clinstar.operators.history import ENCOUNTER_COLUMNS, latest_changes
-from clinstar.sources.schemas import SOURCE_SCHEMAS, ddl
+from clinstar.operators.history import ENCOUNTER_COLUMNS, cdc_apply, latest_changes
+from clinstar.sources.schemas import SOURCE_SCHEMAS, ddl, names
 
+CHANGE_COLUMNS = names(SOURCE_SCHEMAS["encounter_changes"])
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("encounter_id"), F.lit(buckets)).cast("int")
 
-
-def _write_buckets(rows: DataFrame, table: str) -> None:
-    (
-        rows.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
+def initialize_table(spark: SparkSession, encounters: DataFrame, table: str) -> None:
+    """Store the starting encounters, repeated rows once, with an empty change log."""
+    encounters.distinct().select(*ENCOUNTER_COLUMNS).write.parquet(f"{table}/base")
+    spark.createDataFrame([], ddl(SOURCE_SCHEMAS["encounter_changes"])).write.parquet(
+        f"{table}/changes"
     )
 
 
-def initialize_table(
-    spark: SparkSession, encounters: DataFrame, table: str, buckets: int = 64
-) -> None:
-    """Store the starting encounters, repeated rows once, as the change-tracked table."""
-    start = encounters.distinct().select(
-        *ENCOUNTER_COLUMNS,
-        F.lit(None).cast("bigint").alias("change_seq"),
-        F.lit(False).alias("deleted"),
-        _bucket(buckets).alias("bucket"),
-    )
-    _write_buckets(start, table)
-
-
-def apply_change_batch(
-    spark: SparkSession, changes: DataFrame, table: str, buckets: int = 64
-) -> None:
-    """Apply one batch of changes to the stored table, rewriting only touched buckets."""
-    last = latest_changes(changes.distinct()).withColumn("bucket", _bucket(buckets))
-    stored = spark.read.parquet(table)
-    touched = stored.join(last.select("bucket").distinct(), "bucket", "left_semi")
-    seen = touched.select("encounter_id", F.col("change_seq").alias("_stored_seq"))
-    winning = last.join(seen, "encounter_id", "left").where(
-        F.col("_stored_seq").isNull() | (F.col("change_seq") > F.col("_stored_seq"))
-    )
-    is_delete = F.col("op") == "D"
-    column_types = dict(SOURCE_SCHEMAS["encounters"])
-    replaced = winning.select(
-        "encounter_id",
-        *[
-            F.when(is_delete, F.lit(None).cast(column_types[c]))
-            .otherwise(F.col(c))
-            .alias(c)
-            for c in ENCOUNTER_COLUMNS[1:]
-        ],
-        "change_seq",
-        is_delete.alias("deleted"),
-        "bucket",
+def apply_change_batch(spark: SparkSession, changes: DataFrame, table: str) -> None:
+    """Append a batch's last change per encounter to the table's change log."""
+    latest_changes(changes.distinct()).select(*CHANGE_COLUMNS).write.mode("append").parquet(
+        f"{table}/changes"
     )
-    kept = touched.join(winning.select("encounter_id"), "encounter_id", "left_anti")
-    staged = new_path(spark, "change-batch")
-    kept.unionByName(replaced).write.parquet(staged)
-    _write_buckets(spark.read.parquet(staged), table)
 
 
 def current_encounters(spark: SparkSession, table: str) -> DataFrame:
-    """The encounters as they stand: tombstones and bookkeeping columns removed."""
-    return spark.read.parquet(table).where(~F.col("deleted")).select(*ENCOUNTER_COLUMNS)
+    """The encounters as they stand: the base with every logged change applied."""
+    base = spark.read.parquet(f"{table}/base")
+    log = spark.read.parquet(f"{table}/changes")
+    return cdc_apply(base, log)
+
+
+def compact(spark: SparkSession, table: str, new_table: str) -> DataFrame:
+    """Write the current encounters as the base of ``new_table`` with an empty log."""
+    initialize_table(spark, current_encounters(spark, table), new_table)
+    return current_encounters(spark, new_table)
 
 
-def stream_cdc_apply(
-    spark: SparkSession,
-    landing: str,
-    table: str,
-    checkpoint: str,
-    buckets: int = 64,
-) -> DataFrame:
+def stream_cdc_apply(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Apply every change file in ``landing`` to the table at ``table``; return the encounters.
 
     The table must have been created with :func:`initialize_table`.
@@ -96,7 +57,7 @@ def stream_cdc_apply(
     feed = spark.readStream.schema(ddl(SOURCE_SCHEMAS["encounter_changes"])).parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(batch.sparkSession, batch, table, buckets)
+        apply_change_batch(batch.sparkSession, batch, table)
 
     query = (
         feed.writeStream.foreachBatch(apply_batch)

@@ -124,16 +124,19 @@ def test_change_feed_last_change_wins(spark):
 def test_streamed_change_feed_equals_batch(spark, small_dir):
     src = read_sources(spark, small_dir, ("encounters", "encounter_changes"))
     table = new_path(spark, "cdc-table")
-    initialize_table(spark, src["encounters"], table, buckets=4)
+    initialize_table(spark, src["encounters"], table)
     landing = tempfile.mkdtemp(prefix="landing-")
     checkpoint = new_path(spark, "cdc-checkpoint")
     changes = src["encounter_changes"]
     # Higher sequence numbers arrive first; the whole feed then arrives again.
     changes.where(F.col("change_seq") > 100).write.mode("append").parquet(landing)
-    stream_cdc_apply(spark, landing, table, checkpoint, buckets=4)
+    stream_cdc_apply(spark, landing, table, checkpoint)
     changes.write.mode("append").parquet(landing)
-    streamed = stream_cdc_apply(spark, landing, table, checkpoint, buckets=4)
+    streamed = stream_cdc_apply(spark, landing, table, checkpoint)
     assert _rows(streamed) == _rows(cdc_apply(src["encounters"], changes))
+    from clinstar.streaming.cdc_stream import compact
+
+    assert _rows(compact(spark, table, new_path(spark, "cdc-compacted"))) == _rows(streamed)
 
 
 def test_insert_if_absent_keeps_existing_rows(spark):
