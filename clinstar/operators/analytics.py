@@ -30,6 +30,15 @@ def _desc(col: str) -> Column:
 # --- normalized model -------------------------------------------------------
 
 
+def _encounters(src: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """Raw encounters once each, reduced to encounter_id and ``columns``.
+
+    Copies of an encounter are whole-row equal, so removing repeats after the
+    projection gives the same rows and lets the scan read only these columns.
+    """
+    return src["encounters"].select("encounter_id", *columns).distinct()
+
+
 def provider_specialty_names(providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """provider_id to specialty_name for providers whose specialty exists."""
     return providers.select("provider_id", "specialty_id").join(
@@ -40,7 +49,7 @@ def provider_specialty_names(providers: DataFrame, specialties: DataFrame) -> Da
 def oltp_encounters_by_specialty(src: dict[str, DataFrame]) -> DataFrame:
     """Encounters per provider specialty name, on the raw tables."""
     per_provider = (
-        src["encounters"].distinct().groupBy("provider_id").agg(F.count(F.lit(1)).alias("_n"))
+        _encounters(src, "provider_id").groupBy("provider_id").agg(F.count(F.lit(1)).alias("_n"))
     )
     names = provider_specialty_names(src["providers"], src["specialties"])
     return (
@@ -83,7 +92,7 @@ def oltp_diagnosis_procedure_pairs(src: dict[str, DataFrame]) -> DataFrame:
 def oltp_revenue_by_specialty_month(src: dict[str, DataFrame]) -> DataFrame:
     """Billed amounts per provider specialty and calendar month of the encounter."""
     billed = src["billing"].groupBy("encounter_id").agg(F.sum("allowed_amount").alias("_amt"))
-    enc = src["encounters"].distinct().select(
+    enc = _encounters(src, "provider_id", "encounter_date").select(
         "encounter_id",
         "provider_id",
         F.date_trunc("month", "encounter_date").cast("timestamp_ntz").alias("month"),
@@ -225,7 +234,7 @@ def length_of_stay_by_type(src: dict[str, DataFrame]) -> DataFrame:
     and longest stay in days, from the full timestamps, rounded to four
     decimals.
     """
-    stays = src["encounters"].distinct().where(
+    stays = _encounters(src, "encounter_type", "encounter_date", "discharge_date").where(
         F.col("encounter_type").isNotNull()
         & F.col("discharge_date").isNotNull()
         & (F.col("discharge_date") >= F.col("encounter_date"))

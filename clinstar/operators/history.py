@@ -168,7 +168,13 @@ def provider_versions_on_date(
 
 def scd2_point_in_time(encounters: DataFrame, history: DataFrame) -> DataFrame:
     """encounter_id with the provider, specialty and department keys valid on its date."""
-    enc = encounters.distinct().where(F.col("provider_id").isNotNull())
+    # Copies of an encounter are whole-row equal: project first so the scan
+    # reads three columns.
+    enc = (
+        encounters.select("encounter_id", "provider_id", "encounter_date")
+        .distinct()
+        .where(F.col("provider_id").isNotNull())
+    )
     return provider_versions_on_date(enc, history).select(
         "encounter_id", "provider_key", "specialty_key", "department_key"
     )
