@@ -30,13 +30,20 @@ def _desc(col: str) -> Column:
 # --- normalized model -------------------------------------------------------
 
 
-def _encounters(src: dict[str, DataFrame], *columns: str) -> DataFrame:
+def _encounters(
+    src: dict[str, DataFrame], *columns: str, where: Column | None = None
+) -> DataFrame:
     """Raw encounters once each, reduced to encounter_id and ``columns``.
 
     Copies of an encounter are whole-row equal, so removing repeats after the
     projection gives the same rows and lets the scan read only these columns.
+    ``where`` is a row condition, applied before the repeats are removed so
+    it reaches the scan.
     """
-    return src["encounters"].select("encounter_id", *columns).distinct()
+    projected = src["encounters"]
+    if where is not None:
+        projected = projected.where(where)
+    return projected.select("encounter_id", *columns).distinct()
 
 
 def provider_specialty_names(providers: DataFrame, specialties: DataFrame) -> DataFrame:
@@ -234,10 +241,14 @@ def length_of_stay_by_type(src: dict[str, DataFrame]) -> DataFrame:
     and longest stay in days, from the full timestamps, rounded to four
     decimals.
     """
-    stays = _encounters(src, "encounter_type", "encounter_date", "discharge_date").where(
-        F.col("encounter_type").isNotNull()
+    stays = _encounters(
+        src,
+        "encounter_type",
+        "encounter_date",
+        "discharge_date",
+        where=F.col("encounter_type").isNotNull()
         & F.col("discharge_date").isNotNull()
-        & (F.col("discharge_date") >= F.col("encounter_date"))
+        & (F.col("discharge_date") >= F.col("encounter_date")),
     )
     days = F.timestamp_diff("MICROSECOND", F.col("encounter_date"), F.col("discharge_date")) / 86400e6
     return (

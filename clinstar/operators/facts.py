@@ -30,27 +30,23 @@ UNKNOWN_KEY = -1
 
 
 def distinct_encounters(encounters: DataFrame) -> DataFrame:
-    """Encounters with repeated identical rows once, hash-partitioned by encounter_id.
+    """Encounters with repeated identical rows once.
 
-    Partitioning by the id before removing repeats lets every later join on
-    ``encounter_id`` reuse this shuffle.
+    Copies are combined in each map task before the shuffle, and the shuffle
+    spreads rows by all their columns, so the copies of a hot encounter_id
+    never land together in one task.
     """
-    return encounters.repartition("encounter_id").distinct()
+    return encounters.distinct()
 
 
 def link_counts(links: DataFrame, id_col: str, prefix: str) -> DataFrame:
     """Per encounter: distinct non-NULL ids (``{prefix}_distinct``) and link rows (``{prefix}_rows``).
 
-    The links are hash-partitioned by encounter_id once; both aggregates
-    (per link value, then per encounter) run on that partitioning, so the
-    largest table is shuffled once instead of twice as a distinct count
-    would.
+    Both aggregates (per link value, then per encounter) combine rows in
+    each task before they shuffle, so an encounter with very many links
+    sends one partial row per task instead of all its links to one task.
     """
-    per_value = (
-        links.repartition("encounter_id")
-        .groupBy("encounter_id", id_col)
-        .agg(F.count(F.lit(1)).alias("_link_rows"))
-    )
+    per_value = links.groupBy("encounter_id", id_col).agg(F.count(F.lit(1)).alias("_link_rows"))
     return per_value.groupBy("encounter_id").agg(
         F.count(id_col).alias(f"{prefix}_distinct"),
         F.sum("_link_rows").alias(f"{prefix}_rows"),
@@ -249,7 +245,6 @@ def _bridge(
     distinct_links = (
         links.where(F.col(id_col).isNotNull())
         .select("encounter_id", id_col)
-        .repartition("encounter_id")
         .distinct()
     )
     return (

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.functions.versions import versions_per_key
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 from clinstar.sources.schemas import (
     AMOUNT_LIMIT,
@@ -329,15 +330,7 @@ def dq_load_gate(
     null_type, date_outside_calendar. Parents are checked with left semi
     joins, so the parent tables are never collected.
     """
-    distinct = encounters.repartition("encounter_id").distinct()
-    per_id = distinct.groupBy("encounter_id").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.first("patient_id", ignorenulls=False).alias("patient_id"),
-        F.first("provider_id", ignorenulls=False).alias("provider_id"),
-        F.first("encounter_type", ignorenulls=False).alias("encounter_type"),
-        F.first("encounter_date", ignorenulls=False).alias("encounter_date"),
-        F.first("discharge_date", ignorenulls=False).alias("discharge_date"),
-    )
+    per_id = versions_per_key(encounters, "encounter_id")
     known_patients = patients.select("patient_id").distinct().withColumn("_pat", F.lit(True))
     known_providers = (
         dim_provider.select("provider_id").distinct().withColumn("_prov", F.lit(True))

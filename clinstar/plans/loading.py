@@ -135,9 +135,15 @@ def with_year(fact: DataFrame) -> DataFrame:
 
 
 def write_years(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by year, replacing only the years present in ``rows``."""
+    """Write rows partitioned by year, replacing only the years present in ``rows``.
+
+    Rows are range-partitioned on the year and a hash of the whole row, so a
+    large year is spread over many tasks in proportion to its size while each
+    task writes to only one or two year folders.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition("year")
+        rows.repartitionByRange(n, "year", F.xxhash64(*rows.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
