@@ -14,7 +14,10 @@ from clinstar.functions.workspace import new_path
 from clinstar.operators import analytics, quality
 from clinstar.operators import facts as fact_ops
 from clinstar.plans.warehouse import (
+    column_profile,
+    create_warehouse,
     full_refresh,
+    load_typed,
     read_star,
     read_star_sources,
     table_row_counts,
@@ -128,6 +131,15 @@ def full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table_row_counts(wh)
 
 
+def warehouse_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Create the eleven typed tables empty, load the built star into them, profile the columns."""
+    path = new_path(spark, "typed-warehouse")
+    create_warehouse(spark, path)
+    built = star(spark, sf_dir)
+    typed = {name: load_typed(spark, path, name, built[name]) for name in built}
+    return column_profile(typed)
+
+
 # --- reports on the normalized tables --------------------------------------------
 
 

@@ -163,6 +163,71 @@ def create_warehouse(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return read_star(spark, path)
 
 
+# Column defaults declared by the warehouse tables: a provider version is
+# current unless the load says otherwise.
+COLUMN_DEFAULTS: dict[tuple[str, str], object] = {("dim_provider", "is_current"): True}
+
+
+def load_typed(spark: SparkSession, path: str, name: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to the typed table ``name`` under ``path``; return the table read back.
+
+    Columns are matched by name and cast to the declared types. A declared
+    column that ``rows`` lacks takes its default (see ``COLUMN_DEFAULTS``),
+    else NULL; columns ``rows`` has beyond the declared ones are not stored.
+    """
+    present = set(rows.columns)
+    columns = []
+    for col, type_ in WAREHOUSE_SCHEMAS[name]:
+        if col in present:
+            value = F.col(col)
+        else:
+            value = F.lit(COLUMN_DEFAULTS.get((name, col)))
+        columns.append(value.cast(type_).alias(col))
+    rows.select(*columns).write.mode("append").parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def column_profile(wh: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored warehouse column, in build and declaration order.
+
+    Columns: table_name, position (from 1), column_name, data_type (as
+    stored), row_count and null_count. Each table is scanned once: its row
+    count and every column's NULL count come from one aggregate.
+    """
+    parts = []
+    for name in WAREHOUSE_TABLES:
+        fields = wh[name].schema.fields
+        counts = wh[name].agg(
+            F.count(F.lit(1)).cast("bigint").alias("_rows"),
+            *[F.count_if(F.col(f.name).isNull()).alias(f"_nulls{i}") for i, f in enumerate(fields)],
+        )
+        per_column = F.array(
+            *[
+                F.struct(
+                    F.lit(i + 1).alias("position"),
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.col(f"_nulls{i}").cast("bigint").alias("null_count"),
+                )
+                for i, f in enumerate(fields)
+            ]
+        )
+        parts.append(
+            counts.select(F.lit(name).alias("table_name"), "_rows", F.inline(per_column)).select(
+                "table_name",
+                "position",
+                "column_name",
+                "data_type",
+                F.col("_rows").alias("row_count"),
+                "null_count",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The eleven tables of a written build."""
     return {name: spark.read.parquet(f"{path}/{name}") for name in WAREHOUSE_TABLES}

@@ -210,3 +210,30 @@ def test_load_gate_quarantines_rejects(spark, small_dir):
     rejected = spark.read.parquet(f"{root}/rejected")
     assert accepted.count() + rejected.count() == labelled.count()
     assert rejected.where(F.size("broken_rules") == 0).count() == 0
+
+
+def test_typed_load_fills_defaults_and_profile_counts_nulls(spark):
+    from clinstar.plans.warehouse import column_profile, create_warehouse, load_typed
+
+    path = new_path(spark, "typed-test")
+    wh = create_warehouse(spark, path)
+    # Provider rows without is_current, with an int key and an extra column.
+    rows = spark.createDataFrame(
+        [(1, 7, "A B", 1, 1, dt.date(2020, 1, 1), "x"), (2, 8, None, 1, 2, dt.date(2020, 1, 1), "y")],
+        "provider_key int, provider_id int, full_name string, specialty_key int,"
+        " department_key int, effective_date date, extra string",
+    )
+    wh["dim_provider"] = load_typed(spark, path, "dim_provider", rows)
+    stored = wh["dim_provider"]
+    assert "extra" not in stored.columns
+    assert dict(stored.dtypes)["provider_key"] == "bigint"
+    assert sorted(r.is_current for r in stored.collect()) == [True, True]
+    profile = {
+        (r.table_name, r.column_name): (r.data_type, r.row_count, r.null_count)
+        for r in column_profile(wh).collect()
+    }
+    assert profile[("dim_provider", "full_name")] == ("string", 2, 1)
+    assert profile[("dim_provider", "end_date")] == ("date", 2, 2)
+    assert profile[("dim_provider", "is_current")] == ("boolean", 2, 0)
+    assert profile[("fact_encounter", "total_allowed_amount")] == ("decimal(12,2)", 0, 0)
+    assert len(profile) == sum(len(wh[n].columns) for n in wh)
