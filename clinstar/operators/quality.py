@@ -185,13 +185,34 @@ def check_type_bounds(wh: dict[str, DataFrame]) -> DataFrame:
     return _without_check(_count_report(wh, type_bound_rules()))
 
 
+def _counts_in_one_row(tables: dict[str, DataFrame]) -> DataFrame:
+    """The row count of each table as a column of one row, named by its key in ``tables``.
+
+    Each table is counted on its own; the counts are tagged, stacked and
+    spread into columns by one aggregate over those few rows.
+    """
+    tagged = _union(
+        [
+            df.agg(F.count(F.lit(1)).cast("bigint").alias("_rows")).select(
+                F.lit(alias).alias("_of"), "_rows"
+            )
+            for alias, df in tables.items()
+        ]
+    )
+    return tagged.agg(
+        *[F.max(F.when(F.col("_of") == alias, F.col("_rows"))).alias(alias) for alias in tables]
+    )
+
+
 def dq_row_counts(wh: dict[str, DataFrame]) -> DataFrame:
     """Rows of the fact and of both bridges, in one row."""
-    fact = wh["fact_encounter"].agg(F.count(F.lit(1)).alias("fact_rows"))
-    dx = wh["bridge_encounter_diagnosis"].agg(F.count(F.lit(1)).alias("diagnosis_bridge_rows"))
-    px = wh["bridge_encounter_procedure"].agg(F.count(F.lit(1)).alias("procedure_bridge_rows"))
-    # Each side is a one-row aggregate, so the cross join is one row.
-    return fact.crossJoin(dx).crossJoin(px)
+    return _counts_in_one_row(
+        {
+            "fact_rows": wh["fact_encounter"],
+            "diagnosis_bridge_rows": wh["bridge_encounter_diagnosis"],
+            "procedure_bridge_rows": wh["bridge_encounter_procedure"],
+        }
+    )
 
 
 def dq_null_keys(fact: DataFrame) -> DataFrame:
@@ -227,9 +248,6 @@ def dq_reconcile_counts(src: dict[str, DataFrame], wh: dict[str, DataFrame]) ->
             F.col("encounter_id").isNotNull() & F.col(id_col).isNotNull()
         ).select("encounter_id", id_col).distinct()
 
-    def count_of(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias(alias))
-
     pairs = [
         (
             "fact_encounter",
@@ -248,9 +266,7 @@ def dq_reconcile_counts(src: dict[str, DataFrame], wh: dict[str, DataFrame]) ->
         ),
     ]
     parts = [
-        count_of(expected, "expected")
-        .crossJoin(count_of(actual, "actual"))
-        .select(
+        _counts_in_one_row({"expected": expected, "actual": actual}).select(
             F.lit(name).alias("table_name"),
             "expected",
             "actual",
