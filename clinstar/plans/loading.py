@@ -163,13 +163,15 @@ def clustered_layout(spark: SparkSession, wh: dict[str, DataFrame], path: str) -
     The fact is range-partitioned and sorted by (date_key, provider_key), so
     row-group statistics prune on date and on date plus provider; Bloom
     filters on provider_key and patient_key serve lookups by those keys.
-    Each bridge is range-partitioned and sorted by its dimension key. Returns
+    Each bridge is range-partitioned and sorted by its dimension key. The
+    encounter key closes every range key, so a very frequent date, provider
+    or code is split over several tasks instead of written by one. Returns
     the fact read back.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         wh["fact_encounter"]
-        .repartitionByRange(n, "date_key", "provider_key")
+        .repartitionByRange(n, "date_key", "provider_key", "encounter_key")
         .sortWithinPartitions("date_key", "provider_key", "encounter_key")
         .write.mode("overwrite")
         .option("parquet.bloom.filter.enabled#provider_key", "true")
@@ -182,7 +184,7 @@ def clustered_layout(spark: SparkSession, wh: dict[str, DataFrame], path: str) -
     ):
         (
             wh[bridge]
-            .repartitionByRange(n, key)
+            .repartitionByRange(n, key, "encounter_key")
             .sortWithinPartitions(key, "encounter_key")
             .write.mode("overwrite")
             .option(f"parquet.bloom.filter.enabled#{key}", "true")
