@@ -49,10 +49,12 @@ class LanguageTrees:
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Natural log probability of each word (rows) under each language (columns)."""
+        if not words or not self.trees:
+            return np.zeros((len(words), len(self.trees)))
         grams, firsts = pack(words, ORDER)
         distinct, where = np.unique(grams, return_inverse=True)
         by_gram = np.stack([t.log_probability(distinct) for t in self.trees], axis=1)
-        return np.add.reduceat(by_gram[where], firsts, axis=0) if len(words) else np.zeros((0, len(self.trees)))
+        return np.add.reduceat(by_gram[where], firsts, axis=0)
 
 
 class Predictor:

@@ -234,7 +234,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, seen = np.unique(grams[np.repeat(counts > 0, sizes)], return_counts=True)
         last = (keys >> np.uint64(8)) & np.uint64(255)
         rows += [_context_row(tree, None, int(b), keys[last == b], seen[last == b], 1) for b in np.unique(last)]
-    yield from pa.concat_tables(rows).combine_chunks().to_batches()
+    if rows:
+        yield from pa.concat_tables(rows).combine_chunks().to_batches()
 
 
 def _merge_contexts(rows: pa.Table) -> pa.Table:
