@@ -97,6 +97,7 @@ def events_in_ranges(
     low_col: str,
     high_col: str,
     event_id: str | None = None,
+    carry: str | None = None,
 ) -> DataFrame:
     """Count, for every range, the events of its group with ``low < time <= high``.
 
@@ -105,7 +106,8 @@ def events_in_ranges(
     the event time. ``event_id``, when given, is a unique event column used
     to break ties, so many events of one group at one instant still spread
     over several partitions. Returns ``(range_id, events)`` for every range
-    with non-NULL group and bounds.
+    with non-NULL group and bounds, and the string column ``carry`` of
+    ``ranges`` if named.
 
     Instead of pairing each range with the events of its group, which is
     quadratic in the size of a group and puts a hot group in one task, both
@@ -120,24 +122,17 @@ def events_in_ranges(
         F.lit(0).alias("_kind"),
         (F.col(event_id) if event_id else F.lit(None)).cast("bigint").alias("_rid"),
         F.lit(None).cast("int").alias("_side"),
+        F.lit(None).cast("string").alias("_carry"),
     )
     valid = ranges.where(
         F.col(group_col).isNotNull() & F.col(low_col).isNotNull() & F.col(high_col).isNotNull()
     )
     bounds = valid.select(
         F.col(group_col).alias("_g"),
-        F.col(low_col).alias("_t"),
+        F.posexplode(F.array(low_col, high_col)).alias("_side", "_t"),
         F.lit(1).alias("_kind"),
         F.col(range_id).cast("bigint").alias("_rid"),
-        F.lit(0).alias("_side"),
-    ).unionByName(
-        valid.select(
-            F.col(group_col).alias("_g"),
-            F.col(high_col).alias("_t"),
-            F.lit(1).alias("_kind"),
-            F.col(range_id).cast("bigint").alias("_rid"),
-            F.lit(1).alias("_side"),
-        )
+        (F.col(carry) if carry else F.lit(None).cast("string")).alias("_carry"),
     )
     # Events sort before bounds at an equal time, so the events counted before
     # a bound are those at or before its time.
@@ -158,6 +153,7 @@ def events_in_ranges(
         + F.col("_pos_in_part")
         - F.col("_bounds_before")
     )
+    carried = [F.first("_carry").alias(carry)] if carry else []
     return placed.groupBy(F.col("_rid").alias(range_id)).agg(
-        F.sum(F.when(F.col("_side") == 1, up_to).otherwise(-up_to)).alias("events")
+        F.sum(F.when(F.col("_side") == 1, up_to).otherwise(-up_to)).alias("events"), *carried
     )

@@ -102,7 +102,7 @@ def oltp_revenue_by_specialty_month(src: dict[str, DataFrame]) -> DataFrame:
     enc = _encounters(src, "provider_id", "encounter_date").select(
         "encounter_id",
         "provider_id",
-        F.date_trunc("month", "encounter_date").cast("timestamp_ntz").alias("month"),
+        F.trunc(F.to_date("encounter_date"), "month").cast("timestamp_ntz").alias("month"),
     )
     per_provider = (
         billed.join(enc, "encounter_id")
@@ -118,40 +118,27 @@ def oltp_revenue_by_specialty_month(src: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _stays_with_returns(src: dict[str, DataFrame], settings: WarehouseSettings) -> DataFrame:
-    """Inpatient stays with a resolvable specialty and their number of returns.
-
-    A return is any encounter of the same patient dated after the discharge
-    and at most the readmission window after it. Columns: encounter_id,
-    specialty_name, returns.
-    """
-    enc = src["encounters"].distinct()
+def _stays(src: dict[str, DataFrame], settings: WarehouseSettings) -> DataFrame:
+    """Inpatient stays with a resolvable specialty and the window in which a return counts."""
     names = provider_specialty_names(src["providers"], src["specialties"])
-    stays = (
-        enc.where(F.col("encounter_type") == settings.inpatient_type)
+    inpatient = F.col("encounter_type") == settings.inpatient_type
+    end = F.col("discharge_date") + F.expr(f"INTERVAL {settings.readmission_days} DAYS")
+    return (
+        _encounters(src, "patient_id", "provider_id", "discharge_date", where=inpatient)
         .join(names, "provider_id")
-        .select(
-            "encounter_id",
-            "patient_id",
-            "specialty_name",
-            F.col("discharge_date").alias("_low"),
-            (F.col("discharge_date") + F.expr(f"INTERVAL {settings.readmission_days} DAYS")).alias(
-                "_high"
-            ),
-        )
+        .select("encounter_id", "patient_id", "specialty_name", F.col("discharge_date").alias("_low"), end.alias("_high"))
     )
-    counts = events_in_ranges(
-        enc.select("patient_id", "encounter_date", F.col("encounter_id").alias("_event")),
-        stays,
-        "patient_id",
-        "encounter_date",
-        "encounter_id",
-        "_low",
-        "_high",
-        event_id="_event",
-    )
-    return stays.join(counts, "encounter_id", "left").select(
-        "encounter_id", "specialty_name", F.coalesce("events", F.lit(0)).alias("returns")
+
+
+def _returns(src: dict[str, DataFrame], stays: DataFrame) -> DataFrame:
+    """Specialty and number of returns of every stay with a patient and a discharge.
+
+    A return is any encounter of the same patient dated after the discharge
+    and at most the readmission window after it.
+    """
+    visits = _encounters(src, "patient_id", "encounter_date").withColumnRenamed("encounter_id", "_event")
+    return events_in_ranges(
+        visits, stays, "patient_id", "encounter_date", "encounter_id", "_low", "_high", event_id="_event", carry="specialty_name"
     )
 
 
@@ -160,9 +147,9 @@ def oltp_readmissions(
 ) -> DataFrame:
     """Pairs of an inpatient stay and a return within the window after discharge, per specialty."""
     return (
-        _stays_with_returns(src, settings)
+        _returns(src, _stays(src, settings))
         .groupBy("specialty_name")
-        .agg(F.sum("returns").cast("bigint").alias("readmissions"))
+        .agg(F.sum("events").cast("bigint").alias("readmissions"))
         .where(F.col("readmissions") > 0)
         .orderBy(_desc("readmissions"))
     )
@@ -172,12 +159,15 @@ def readmission_rate(
     src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Inpatient stays, readmitted stays and their ratio, per specialty."""
+    stays = _stays(src, settings)
+    unmatched = stays.where(F.col("patient_id").isNull() | F.col("_low").isNull())
+    counted = _returns(src, stays).select("specialty_name", "events")
     return (
-        _stays_with_returns(src, settings)
+        counted.unionByName(unmatched.select("specialty_name", F.lit(0).alias("events")))
         .groupBy("specialty_name")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("stays"),
-            F.count_if(F.col("returns") > 0).cast("bigint").alias("readmitted_stays"),
+            F.count_if(F.col("events") > 0).cast("bigint").alias("readmitted_stays"),
         )
         .withColumn("rate", F.col("readmitted_stays").cast("double") / F.col("stays"))
     )
@@ -357,10 +347,9 @@ def _star_stay_returns(wh: dict[str, DataFrame], settings: WarehouseSettings, by
         )
     )
     events = fact.select("patient_key", when.alias("_when"), F.col("encounter_key").alias("_event"))
-    counts = events_in_ranges(
-        events, stays, "patient_key", "_when", "encounter_key", "_low", "_high", event_id="_event"
+    return events_in_ranges(
+        events, stays, "patient_key", "_when", "encounter_key", "_low", "_high", event_id="_event", carry="specialty_name"
     )
-    return stays.join(counts, "encounter_key").select("specialty_name", "events")
 
 
 def star_readmissions(
@@ -456,29 +445,22 @@ def star_aggregate(
     ``by`` names attributes of the patient, provider (department, specialty),
     encounter type and calendar dimensions; ``where`` filters on attributes,
     and ``where_uses`` names those it uses that are not in ``by``. Facts whose lookup fails (for calendar attributes: dated
-    outside the calendar) are left out. The fact is first reduced per
-    combination of the dimension keys involved, so the dimension joins see
-    one row per key combination instead of one per encounter.
+    outside the calendar) are left out. The dimension attributes are joined
+    to the fact first and the fact is grouped by them once: a patient or a
+    provider has few encounters a day, so grouping by keys would not reduce it.
     """
     lookups = _attribute_lookups(wh)
-    wanted = list(by) + [c for c in where_uses if c not in by]
-    keys = sorted({lookups[a][0] for a in wanted})
-    per_key = wh["fact_encounter"].groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("total_allowed_amount").alias("_amt"),
-        F.sum("diagnosis_count").alias("_dx"),
-        F.sum("procedure_count").alias("_px"),
-    )
-    for attribute in wanted:
+    sliced = wh["fact_encounter"]
+    for attribute in [*by, *(c for c in where_uses if c not in by)]:
         key, lookup = lookups[attribute]
-        per_key = per_key.join(lookup, key)
+        sliced = sliced.join(lookup, key)
     if where is not None:
-        per_key = per_key.where(where)
-    return per_key.groupBy(*by).agg(
-        F.sum("_n").cast("bigint").alias("encounters"),
-        F.sum("_amt").cast("decimal(22,2)").alias("total_revenue"),
-        F.sum("_dx").cast("bigint").alias("diagnosis_links"),
-        F.sum("_px").cast("bigint").alias("procedure_links"),
+        sliced = sliced.where(where)
+    return sliced.groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("encounters"),
+        F.sum("total_allowed_amount").cast("decimal(22,2)").alias("total_revenue"),
+        F.sum("diagnosis_count").cast("bigint").alias("diagnosis_links"),
+        F.sum("procedure_count").cast("bigint").alias("procedure_links"),
     )
 
 

@@ -90,7 +90,8 @@ def _lookup_keys(
     unknown_members: bool,
 ) -> DataFrame:
     how = "left" if unknown_members else "inner"
-    types = dim_encounter_type.select(
+    # The unknown member stands for no type; a type may itself be named like it.
+    types = dim_encounter_type.where(F.col("encounter_type_key") != UNKNOWN_KEY).select(
         F.col("encounter_type_name").alias("encounter_type"), "encounter_type_key"
     )
     # Point-in-time provider versions arrive already matched per encounter.
@@ -120,8 +121,12 @@ def _fact_columns(rows: DataFrame, total: Column) -> DataFrame:
 
 
 def true_total() -> Column:
-    """Each bill once; NULL amounts ignored; 0.00 with no amount, narrowed to decimal(12,2)."""
-    return F.coalesce(F.col("billed"), F.lit(0)).cast("decimal(12,2)")
+    """Each bill once; NULL amounts ignored; 0.00 with no amount.
+
+    A total too large for decimal(12,2) becomes NULL, which no other total is,
+    so the type-bound check reports it and blocks publishing.
+    """
+    return F.coalesce(F.col("billed"), F.lit(0).cast("decimal(22,2)")).try_cast("decimal(12,2)")
 
 
 def inflated_total() -> Column:

@@ -155,7 +155,7 @@ def type_bound_rules() -> list[CountRule]:
     """Values longer or larger than their warehouse column type, before any narrowing.
 
     Lengths count Unicode characters. An amount breaks decimal(12,2) when its
-    magnitude reaches ten billion.
+    magnitude reaches ten billion; the fact holds NULL for such a total.
     """
     rules: list[CountRule] = [
         (
@@ -173,7 +173,7 @@ def type_bound_rules() -> list[CountRule]:
             "total_allowed_amount",
             F.coalesce(
                 F.abs(F.col("total_allowed_amount")) >= F.lit(AMOUNT_LIMIT).cast("decimal(22,2)"),
-                F.lit(False),
+                F.lit(True),
             ),
         )
     )
@@ -328,8 +328,13 @@ def warehouse_validation_report(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def blocking_violations(report: DataFrame) -> DataFrame:
-    """Rows of a validation report that forbid publishing the build."""
-    return report.where(F.col("check").isin(*BLOCKING_CHECKS) & (F.col("violations") > 0))
+    """Rows of a validation report that forbid publishing the build.
+
+    Besides the blocking checks these are billed totals that did not fit their
+    column: the stored fact has lost them.
+    """
+    lost_totals = (F.col("check") == "check_type_bounds") & (F.col("rule") == "total_allowed_amount")
+    return report.where((F.col("check").isin(*BLOCKING_CHECKS) | lost_totals) & (F.col("violations") > 0))
 
 
 def dq_load_gate(
@@ -343,14 +348,13 @@ def dq_load_gate(
     Returns ``(encounter_id, accepted, broken_rules)`` plus the encounter's
     columns, one row per encounter_id. Rules, in order: repeated_id,
     null_patient, unknown_patient, null_provider, unknown_provider,
-    null_type, date_outside_calendar. Parents are checked with left semi
-    joins, so the parent tables are never collected.
+    null_type, date_outside_calendar. Only the current version of each
+    provider is looked up: one row per provider, so Spark can split the
+    encounters of a provider who sees very many.
     """
     per_id = versions_per_key(encounters, "encounter_id")
     known_patients = patients.select("patient_id").distinct().withColumn("_pat", F.lit(True))
-    known_providers = (
-        dim_provider.select("provider_id").distinct().withColumn("_prov", F.lit(True))
-    )
+    known_providers = dim_provider.where("is_current").select("provider_id", F.lit(True).alias("_prov"))
     flagged = per_id.join(known_patients, "patient_id", "left").join(
         known_providers, "provider_id", "left"
     )

@@ -1,11 +1,11 @@
-SELECT s.specialty_name, CAST(count(*) AS BIGINT) AS readmissions
-FROM fact_encounter f1
-JOIN fact_encounter f2
-  ON f2.patient_key = f1.patient_key
- AND date_diff('day', strptime(CAST(f1.date_key AS VARCHAR), '%Y%m%d'),
-               strptime(CAST(f2.date_key AS VARCHAR), '%Y%m%d')) BETWEEN 1 AND 30
-JOIN dim_encounter_type t ON t.encounter_type_key = f1.encounter_type_key AND t.encounter_type_name = 'Inpatient'
-JOIN dim_provider p ON p.provider_key = f1.provider_key
-JOIN dim_specialty s ON s.specialty_key = p.specialty_key
-GROUP BY s.specialty_name
+SELECT specialty_name, CAST(sum(returns) AS BIGINT) AS readmissions
+FROM (
+  SELECT provider_key, len(list_filter(days, lambda d: d > CAST(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) - DATE '2000-01-01' AS INTEGER) AND d <= CAST(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) - DATE '2000-01-01' AS INTEGER) + 30)) AS returns
+  FROM fact_encounter
+  JOIN (SELECT patient_key, list(CAST(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) - DATE '2000-01-01' AS INTEGER)) AS days FROM fact_encounter GROUP BY patient_key) USING (patient_key)
+  WHERE encounter_type_key IN (SELECT encounter_type_key FROM dim_encounter_type WHERE encounter_type_name = 'Inpatient'))
+JOIN dim_provider USING (provider_key)
+JOIN dim_specialty USING (specialty_key)
+GROUP BY specialty_name
+HAVING sum(returns) > 0
 ORDER BY readmissions DESC

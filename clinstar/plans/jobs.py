@@ -8,27 +8,34 @@ of rebuilding them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinstar.functions.workspace import new_path
-from clinstar.operators import analytics, quality
+from clinstar.operators import analytics, operations, quality
+from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.plans.warehouse import (
     column_profile,
     create_warehouse,
     full_refresh,
+    gated_refresh,
     load_typed,
     read_star,
     read_star_sources,
     table_row_counts,
 )
 from clinstar.settings import DEFAULT_SETTINGS
-from clinstar.sources.reader import read_sources, source_extract as _source_extract
+from clinstar.sources.reader import read_sources, read_table, source_extract as _source_extract
 
 # The test patient referred to by encounters everywhere, and the most
 # frequent diagnosis; the lookup reports are run for these two ids.
 TEST_PATIENT_ID = 990000000001
 FREQUENT_DIAGNOSIS_ID = 10007
+# The group attending provider and the year of the caseload report.
+ATTENDING_PROVIDER_ID = 1999000001
+CASELOAD_PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
 
 _BUILDS: dict[tuple[str, str], str] = {}
 
@@ -59,35 +66,36 @@ def source_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_date"]
+    return dims_ops.dim_date(spark)
 
 
 def dim_specialty(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_specialty"]
+    return dims_ops.dim_specialty(read_table(spark, sf_dir, "specialties"))
 
 
 def dim_department(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_department"]
+    return dims_ops.dim_department(read_table(spark, sf_dir, "departments"))
 
 
 def dim_patient(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_patient"]
+    return dims_ops.dim_patient(read_table(spark, sf_dir, "patients"))
 
 
 def dim_provider(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_provider"]
+    providers = read_table(spark, sf_dir, "providers")
+    return dims_ops.dim_provider(providers, dim_specialty(spark, sf_dir), dim_department(spark, sf_dir))
 
 
 def dim_encounter_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_encounter_type"]
+    return dims_ops.dim_encounter_type(read_table(spark, sf_dir, "encounters"))
 
 
 def dim_diagnosis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_diagnosis"]
+    return dims_ops.dim_diagnosis(read_table(spark, sf_dir, "diagnosis_codes"))
 
 
 def dim_procedure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir)["dim_procedure"]
+    return dims_ops.dim_procedure(read_table(spark, sf_dir, "procedure_codes"))
 
 
 def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,6 +139,14 @@ def full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table_row_counts(wh)
 
 
+def gated_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild and publish the star from accepted encounters only; the published fact."""
+    root = new_path(spark, "warehouse")
+    src = read_star_sources(spark, sf_dir)
+    _, wh, _ = gated_refresh(spark, src, root, allow_rejects=True, allow_violations=True)
+    return wh["fact_encounter"]
+
+
 def warehouse_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the eleven typed tables empty, load the built star into them, profile the columns."""
     path = new_path(spark, "typed-warehouse")
@@ -175,6 +191,22 @@ def join_fanout_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.join_fanout_profile(read_star_sources(spark, sf_dir))
 
 
+def payer_mix_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return operations.payer_mix_by_department(read_star_sources(spark, sf_dir))
+
+
+def double_posted_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return operations.double_posted_bills(read_table(spark, sf_dir, "billing"))
+
+
+def duplicate_patient_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return operations.duplicate_patient_candidates(read_table(spark, sf_dir, "patients"))
+
+
+def daily_inpatient_census(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return operations.daily_inpatient_census(read_star_sources(spark, sf_dir))
+
+
 # --- reports on the star -----------------------------------------------------------
 
 
@@ -214,6 +246,15 @@ def patient_encounter_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.patient_encounter_history(star(spark, sf_dir), TEST_PATIENT_ID)
 
 
+def provider_caseload_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A year of the group attending provider's encounters, from a copy of the fact stored by provider."""
+    from clinstar.plans.loading import provider_layout
+
+    wh = star(spark, sf_dir)
+    by_provider = provider_layout(wh["fact_encounter"], new_path(spark, "fact-by-provider"))
+    return operations.provider_caseload(wh, by_provider, ATTENDING_PROVIDER_ID, *CASELOAD_PERIOD)
+
+
 def diagnosis_encounter_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.diagnosis_encounter_lookup(star(spark, sf_dir), FREQUENT_DIAGNOSIS_ID)
 
@@ -315,6 +356,7 @@ def provider_history(spark: SparkSession, sf_dir: str) -> DataFrame:
             wh["dim_specialty"],
             wh["dim_department"],
             root,
+            dates_per_write=1,
         )
         _HISTORIES[key] = root
     from clinstar.plans.warehouse import published_build
@@ -400,6 +442,8 @@ def late_change_period_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = star(spark, sf_dir)
     fact_path = new_path(spark, "fact-by-year")
     write_by_year(spark, wh["fact_encounter"], fact_path)
+    types_path = new_path(spark, "dim-encounter-type")
+    wh["dim_encounter_type"].write.parquet(types_path)
     return rebuild_changed_years(
-        spark, fact_path, wh, src["encounters"], src["encounter_changes"], src
+        spark, fact_path, types_path, wh, src["encounters"], src["encounter_changes"], src
     )

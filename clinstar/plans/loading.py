@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from clinstar.functions.ranking import with_positions
 from clinstar.functions.workspace import new_path
+from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.operators.history import apply_snapshots, cdc_apply
 from clinstar.plans.warehouse import publish, published_build
-from clinstar.sources.schemas import WAREHOUSE_SCHEMAS
+from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 
 
 def insert_if_absent(target: DataFrame, new_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,6 +66,32 @@ def append_dimension_rows(
     return spark.read.parquet(path)
 
 
+def _store_batch(spark: SparkSession, build: str, batch: DataFrame, src: dict[str, DataFrame]) -> None:
+    """Store the bridge rows and then the facts of a keyed batch, leaving out what is stored.
+
+    Only links of the batch's encounters and only stored rows with keys as
+    high as the batch's are read, so the cost follows the batch.
+    """
+    first = batch.agg(F.min("encounter_key")).first()[0]
+    if first is None:
+        return
+    ids = batch.select("encounter_id")
+    for kind, bridge_rows in (
+        ("diagnosis", fact_ops.bridge_encounter_diagnosis),
+        ("procedure", fact_ops.bridge_encounter_procedure),
+    ):
+        table = "encounter_diagnoses" if kind == "diagnosis" else "encounter_procedures"
+        links = src[table].join(ids, "encounter_id", "left_semi")
+        path = f"{build}/bridge_encounter_{kind}"
+        stored = spark.read.parquet(path).where(F.col("encounter_key") >= first)
+        rows = bridge_rows(links, batch, spark.read.parquet(f"{build}/dim_{kind}"))
+        insert_if_absent(stored, rows, stored.columns).write.mode("append").parquet(path)
+    stored = spark.read.parquet(f"{build}/fact_encounter").where(F.col("encounter_key") >= first)
+    insert_if_absent(stored, batch, ["encounter_key"]).select(*stored.columns).write.mode("append").parquet(
+        f"{build}/fact_encounter"
+    )
+
+
 def incremental_load(
     spark: SparkSession,
     build: str,
@@ -77,56 +104,66 @@ def incremental_load(
     rows (repeats and already loaded encounters allowed); ``src`` supplies
     bills and links. New facts get keys above the stored maximum in
     encounter_id order; stored rows keep theirs. Returns the fact read back.
-    """
-    fact_path = f"{build}/fact_encounter"
-    stored = spark.read.parquet(fact_path)
-    fresh = encounters.join(stored.select("encounter_id"), "encounter_id", "left_anti")
-    dims = {n: spark.read.parquet(f"{build}/{n}") for n in WAREHOUSE_SCHEMAS if n.startswith("dim_")}
-    types = dims["dim_encounter_type"]
-    new_types = fresh.select(F.col("encounter_type").alias("encounter_type_name")).where(
-        F.col("encounter_type_name").isNotNull()
-    )
-    type_rows = extend_dimension(types, new_types, ["encounter_type_name"], "encounter_type_key")
-    type_rows.write.mode("append").parquet(f"{build}/dim_encounter_type")
-    dims["dim_encounter_type"] = spark.read.parquet(f"{build}/dim_encounter_type")
 
-    top = stored.agg(F.max("encounter_key")).first()[0] or 0
+    A batch is written with its keys and logged before any of it is stored. A
+    load that stopped part-way is therefore finished by the next one, whatever
+    that delivers, before new keys are given out.
+    """
+    batches = f"{build}/_batches"
+    if last := published_build(spark, batches):
+        _store_batch(spark, build, spark.read.parquet(last), src)
+    stored = spark.read.parquet(f"{build}/fact_encounter")
+    fresh_path = new_path(spark, "new-encounters")
+    encounters.join(stored.select("encounter_id"), "encounter_id", "left_anti").write.parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
+    append_dimension_rows(spark, f"{build}/dim_encounter_type", _type_names(fresh), ["encounter_type_name"], "encounter_type_key")
+    ids = fresh.select("encounter_id").distinct()
     added = fact_ops.build_fact(
         fresh,
-        dims["dim_patient"],
-        fact_ops.current_provider_keys(dims["dim_provider"]),
-        dims["dim_encounter_type"],
-        src["billing"].join(fresh.select("encounter_id"), "encounter_id", "left_semi"),
-        src["encounter_diagnoses"].join(fresh.select("encounter_id"), "encounter_id", "left_semi"),
-        src["encounter_procedures"].join(fresh.select("encounter_id"), "encounter_id", "left_semi"),
-        key_start=top + 1,
+        spark.read.parquet(f"{build}/dim_patient"),
+        fact_ops.current_provider_keys(spark.read.parquet(f"{build}/dim_provider")),
+        spark.read.parquet(f"{build}/dim_encounter_type"),
+        src["billing"].join(ids, "encounter_id", "left_semi"),
+        src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
+        src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
+        key_start=(stored.agg(F.max("encounter_key")).first()[0] or 0) + 1,
     )
-    added_path = new_path(spark, "incoming-fact")
-    added.write.parquet(added_path)
-    added = spark.read.parquet(added_path)
-    # Bridges first and only for pairs not yet stored; the fact rows last.
-    # A stop in between leaves the new encounters absent from the fact, so a
-    # rerun recomputes the same rows and keys and adds no bridge twice.
-    for bridge, rows in (
-        (
-            "bridge_encounter_diagnosis",
-            fact_ops.bridge_encounter_diagnosis(
-                src["encounter_diagnoses"], added, dims["dim_diagnosis"]
-            ),
-        ),
-        (
-            "bridge_encounter_procedure",
-            fact_ops.bridge_encounter_procedure(
-                src["encounter_procedures"], added, dims["dim_procedure"]
-            ),
-        ),
-    ):
-        stored_pairs = spark.read.parquet(f"{build}/{bridge}")
-        insert_if_absent(stored_pairs, rows, stored_pairs.columns).write.mode("append").parquet(
-            f"{build}/{bridge}"
-        )
-    added.write.mode("append").parquet(fact_path)
-    return spark.read.parquet(fact_path)
+    batch_path = f"{batches}/{uuid.uuid4().hex[:12]}"
+    added.write.parquet(batch_path)
+    publish(spark, batches, batch_path)
+    _store_batch(spark, build, spark.read.parquet(batch_path), src)
+    return spark.read.parquet(f"{build}/fact_encounter")
+
+
+def _type_names(encounters: DataFrame) -> DataFrame:
+    names = encounters.select(F.col("encounter_type").alias("encounter_type_name"))
+    return names.where(F.col("encounter_type_name").isNotNull()).distinct()
+
+
+def refresh_incrementally(
+    spark: SparkSession,
+    build: str,
+    src: dict[str, DataFrame],
+    settings: WarehouseSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Bring the warehouse at ``build`` up to date with ``src``; return the fact.
+
+    Unseen members of every dimension are appended first, then the encounters
+    that can be loaded now and are not yet in the fact. Stored rows stay as
+    they are, and the same sources again add nothing.
+    """
+
+    def append(name: str, rows: DataFrame, member: str) -> DataFrame:
+        key = f"{name}_key"
+        return append_dimension_rows(spark, f"{build}/dim_{name}", rows.drop(key), [member], key)
+
+    specialty = append("specialty", dims_ops.dim_specialty(src["specialties"]), "specialty_id")
+    department = append("department", dims_ops.dim_department(src["departments"]), "department_id")
+    append("patient", dims_ops.dim_patient(src["patients"], settings.as_of), "patient_id")
+    append("provider", dims_ops.dim_provider(src["providers"], specialty, department, settings.load_date), "provider_id")
+    append("diagnosis", dims_ops.dim_diagnosis(src["diagnosis_codes"]), "diagnosis_id")
+    append("procedure", dims_ops.dim_procedure(src["procedure_codes"]), "procedure_id")
+    return incremental_load(spark, build, src["encounters"], src)
 
 
 def with_year(fact: DataFrame) -> DataFrame:
@@ -193,34 +230,62 @@ def clustered_layout(spark: SparkSession, wh: dict[str, DataFrame], path: str) -
     return spark.read.parquet(f"{path}/fact_encounter")
 
 
-def pair_counts_by_year(wh: dict[str, DataFrame]) -> DataFrame:
-    """Diagnosis by procedure bridge pairs per (year, icd10_code, cpt_code)."""
+def provider_layout(fact: DataFrame, path: str) -> DataFrame:
+    """Store the fact ordered by provider, then date, so that reads of one provider skip files."""
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["provider_key", "date_key", "encounter_key"]
+    fact.repartitionByRange(n, *order).sortWithinPartitions(*order).write.parquet(path)
+    return fact.sparkSession.read.parquet(path)
+
+
+def pair_counts_by_year(wh: dict[str, DataFrame], years: Sequence[int] | None = None) -> DataFrame:
+    """Diagnosis by procedure bridge pairs per (year, icd10_code, cpt_code), for some or all years."""
     from clinstar.operators.analytics import bridge_code_counts
 
+    dated = with_year(wh["fact_encounter"]).select("encounter_key", "year")
+    if years is not None:
+        dated = dated.where(F.col("year").isin(list(years)))
+        bridges = ("bridge_encounter_diagnosis", "bridge_encounter_procedure")
+        wh = {**wh, **{b: wh[b].join(dated.select("encounter_key"), "encounter_key", "left_semi") for b in bridges}}
     dx, px = bridge_code_counts(wh)
-    years = with_year(wh["fact_encounter"]).select("encounter_key", "year")
     return (
         dx.join(px, "encounter_key")
-        .join(years, "encounter_key")
+        .join(dated, "encounter_key")
         .groupBy("year", "icd10_code", "cpt_code")
         .agg(F.sum(F.col("_icd10_code_n") * F.col("_cpt_code_n")).cast("bigint").alias("frequency"))
     )
 
 
+def replace_years(rows: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Make ``rows``, a stored table, all that the table at ``path`` holds of ``years``.
+
+    Years with rows are overwritten by them. A year without any gets an empty
+    file in place of its old ones.
+    """
+    write_years(rows, path)
+    found = {r.year for r in rows.select("year").distinct().collect()}
+    present = {r.year for r in rows.sparkSession.read.parquet(path).select("year").distinct().collect()}
+    for year in sorted(set(years) & present - found):
+        rows.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={year}")
+
+
 def pair_summary(
     spark: SparkSession, wh: dict[str, DataFrame], path: str, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Store pair counts per year; with ``years`` only those years are rebuilt."""
-    counts = pair_counts_by_year(wh)
-    if years is not None:
-        counts = counts.where(F.col("year").isin(list(years)))
-    write_years(counts, path)
+    if years is None:
+        write_years(pair_counts_by_year(wh), path)
+    else:
+        staged = new_path(spark, "pair-years")
+        pair_counts_by_year(wh, years).write.parquet(staged)
+        replace_years(spark.read.parquet(staged), path, years)
     return spark.read.parquet(path).select("year", "icd10_code", "cpt_code", "frequency")
 
 
 def rebuild_changed_years(
     spark: SparkSession,
     fact_path: str,
+    types_path: str,
     dims: dict[str, DataFrame],
     encounters: DataFrame,
     changes: DataFrame,
@@ -231,29 +296,26 @@ def rebuild_changed_years(
     Touched years hold the old or the new date of a changed encounter. Their
     facts are rebuilt from the changed encounters; encounters already in the
     fact keep their keys and new ones get keys above the stored maximum.
-    The rebuilt rows are staged first, so the rewrite never reads the folder
-    it replaces. A year left with no encounters at all keeps its old files.
-    Returns the partitioned fact read back.
+    Encounter types not yet in the dimension at ``types_path`` are appended to
+    it. The rebuilt rows are staged first, so the rewrite never reads the
+    folder it replaces. Returns the partitioned fact read back.
     """
-    changed = cdc_apply(encounters, changes)
+    changed_path = new_path(spark, "changed-encounters")
+    cdc_apply(encounters, changes).write.parquet(changed_path)
+    changed = spark.read.parquet(changed_path)
+    types = append_dimension_rows(spark, types_path, _type_names(changed), ["encounter_type_name"], "encounter_type_key")
     changed_ids = changes.select("encounter_id").distinct()
-    old_dates = encounters.join(changed_ids, "encounter_id", "left_semi").select("encounter_date")
-    new_dates = changed.join(changed_ids, "encounter_id", "left_semi").select("encounter_date")
-    touched = (
-        old_dates.unionByName(new_dates)
-        .select(F.year("encounter_date").alias("year"))
-        .distinct()
-    )
+    dates = [e.join(changed_ids, "encounter_id", "left_semi").select("encounter_date") for e in (encounters, changed)]
+    touched = dates[0].unionByName(dates[1]).select(F.year("encounter_date").alias("year")).distinct()
+    years = sorted(r.year for r in touched.collect() if r.year is not None)
     stored = spark.read.parquet(fact_path)
-    in_years = changed.join(
-        touched, F.year(changed["encounter_date"]) == touched["year"], "left_semi"
-    )
+    in_years = changed.where(F.year("encounter_date").isin(years))
     ids = in_years.select("encounter_id")
     rebuilt = fact_ops.build_fact(
         in_years,
         dims["dim_patient"],
         fact_ops.current_provider_keys(dims["dim_provider"]),
-        dims["dim_encounter_type"],
+        types,
         src["billing"].join(ids, "encounter_id", "left_semi"),
         src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
         src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
@@ -267,14 +329,11 @@ def rebuild_changed_years(
         "encounter_key",
         start=top + 1,
     )
-    kept = matched.where(F.col("_old_key").isNotNull()).withColumn(
-        "encounter_key", F.col("_old_key")
-    )
+    kept = matched.where(F.col("_old_key").isNotNull()).withColumn("encounter_key", F.col("_old_key"))
     columns = list(fact_ops.FACT_COLUMNS)
-    year_rows = with_year(kept.select(*columns).unionByName(fresh.select(*columns)))
     staged = new_path(spark, "changed-years")
-    year_rows.write.parquet(staged)
-    write_years(spark.read.parquet(staged), fact_path)
+    with_year(kept.select(*columns).unionByName(fresh.select(*columns))).write.parquet(staged)
+    replace_years(spark.read.parquet(staged), fact_path, years)
     return spark.read.parquet(fact_path)
 
 

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,24 +139,6 @@ def write_star(
     return {name: wh[name] for name in WAREHOUSE_TABLES}
 
 
-def build_dimensions(
-    spark: SparkSession, src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS
-) -> dict[str, DataFrame]:
-    """The eight dimensions over the source tables, as unwritten DataFrames."""
-    spec = dims_ops.dim_specialty(src["specialties"])
-    dept = dims_ops.dim_department(src["departments"])
-    return {
-        "dim_date": dims_ops.dim_date(spark, settings.calendar_start, settings.calendar_end),
-        "dim_patient": dims_ops.dim_patient(src["patients"], settings.as_of),
-        "dim_specialty": spec,
-        "dim_department": dept,
-        "dim_provider": dims_ops.dim_provider(src["providers"], spec, dept, settings.load_date),
-        "dim_encounter_type": dims_ops.dim_encounter_type(src["encounters"]),
-        "dim_diagnosis": dims_ops.dim_diagnosis(src["diagnosis_codes"]),
-        "dim_procedure": dims_ops.dim_procedure(src["procedure_codes"]),
-    }
-
-
 def create_warehouse(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Create the eleven warehouse tables empty, with their declared column types."""
     for name, columns in WAREHOUSE_SCHEMAS.items():
@@ -243,7 +226,9 @@ def published_build(spark: SparkSession, root: str) -> str | None:
         log = spark.read.schema("published_at timestamp_ntz, build string").json(
             _publication_log(root)
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.orderBy(F.col("published_at").desc(), F.col("build").desc()).first()
     return None if row is None else row["build"]
@@ -282,6 +267,34 @@ def full_refresh(
     return build, wh, report
 
 
+def gated_refresh(
+    spark: SparkSession,
+    src: dict[str, DataFrame],
+    root: str,
+    settings: WarehouseSettings = DEFAULT_SETTINGS,
+    allow_rejects: bool = False,
+    allow_violations: bool = False,
+) -> tuple[str, dict[str, DataFrame], DataFrame]:
+    """Rebuild the star from the encounters that break no load rule.
+
+    Rejected encounters go with their rules to a new quarantine table under
+    ``root``. Any reject raises :class:`RejectedRows` before anything is built,
+    so the previous build stays published, unless ``allow_rejects``. Returns
+    what :func:`full_refresh` returns.
+    """
+    providers = dims_ops.dim_provider(
+        src["providers"],
+        dims_ops.dim_specialty(src["specialties"]),
+        dims_ops.dim_department(src["departments"]),
+        settings.load_date,
+    )
+    quarantine = f"{root}/quarantine-{uuid.uuid4().hex[:12]}"
+    accepted, _ = gate_encounters(
+        spark, src["encounters"], src["patients"], providers, quarantine, allow_rejects, settings
+    )
+    return full_refresh(spark, {**src, "encounters": accepted}, root, settings, allow_violations)
+
+
 def table_row_counts(wh: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each warehouse table, in build order."""
     parts = [

@@ -6,6 +6,8 @@ missing or of another type makes the read fail instead of being coerced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,29 @@ class SourceSchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Read one source table from ``directory/name.parquet`` under its declared schema."""
-    declared = SOURCE_SCHEMAS[name]
+    """Read one source table from ``directory/name.parquet`` under its declared schema.
+
+    A table may have many files; the schema of each is checked, since Spark
+    takes a table's schema from one of them and fills what others lack.
+    """
     df = spark.read.parquet(f"{directory}/{name}.parquet")
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda file: _check_schema(name, spark.read.parquet(file)), files))
+    _check_schema(name, df)
+    return df.select([F.col(column) for column, _ in SOURCE_SCHEMAS[name]])
+
+
+def _check_schema(name: str, df: DataFrame) -> None:
     found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    for column, type_ in declared:
+    for column, type_ in SOURCE_SCHEMAS[name]:
         if column not in found:
             raise SourceSchemaError(f"{name}: column {column} is missing")
         if found[column] != type_:
             raise SourceSchemaError(
                 f"{name}: column {column} is {found[column]}, declared {type_}"
             )
-    return df.select([F.col(column) for column, _ in declared])
 
 
 def read_sources(
