@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -55,8 +56,13 @@ class PieceEncoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.encoding = tiktoken.Encoding(
-            "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        self.ranks = ranks
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """Built at first use: stitching seldom encodes anything."""
+        return tiktoken.Encoding(
+            "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     def __missing__(self, piece: str) -> bytes:
