@@ -53,13 +53,16 @@ def _staged(
     )
 
 
-def _partition_offsets(rows: DataFrame, name: str) -> DataFrame:
+def _partition_offsets(rows: DataFrame, name: str, counted: Column | None = None) -> DataFrame:
     """``(_pos_part, name)``: the number of ``rows`` in all earlier partitions.
 
-    One row per partition: bounded by the partition count, safe to broadcast
-    and to total in a single task.
+    With ``counted`` only rows that meet it count, but every partition gets its
+    offset, also one without such rows. One row per partition: bounded by the
+    partition count, safe to broadcast and to total in a single task.
     """
-    counts = rows.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_rows"))
+    counts = rows.groupBy("_pos_part").agg(
+        F.count_if(F.lit(True) if counted is None else counted).alias("_pos_rows")
+    )
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(
         "_pos_part", F.coalesce(F.sum("_pos_rows").over(before), F.lit(0)).alias(name)
@@ -138,7 +141,7 @@ def events_in_ranges(
     # a bound are those at or before its time.
     order = ["_g", "_t", "_kind", "_rid", "_side"]
     staged = _staged(ev.unionByName(bounds), order, "ranges", None)
-    event_offsets = _partition_offsets(staged.where(F.col("_kind") == 0), "_events_before")
+    event_offsets = _partition_offsets(staged, "_events_before", F.col("_kind") == 0)
     # Within a partition, events before a bound = its position minus the
     # bounds before it. The window groups one range partition's bounds, which
     # the range partitioning keeps to a bounded size.
@@ -146,13 +149,9 @@ def events_in_ranges(
     placed = (
         staged.where(F.col("_kind") == 1)
         .withColumn("_bounds_before", F.row_number().over(in_part) - 1)
-        .join(F.broadcast(event_offsets), "_pos_part", "left")
-    )
-    up_to = (
-        F.coalesce(F.col("_events_before"), F.lit(0))
-        + F.col("_pos_in_part")
-        - F.col("_bounds_before")
+        .join(F.broadcast(event_offsets), "_pos_part")
     )
+    up_to = F.col("_events_before") + F.col("_pos_in_part") - F.col("_bounds_before")
     carried = [F.first("_carry").alias(carry)] if carry else []
     return placed.groupBy(F.col("_rid").alias(range_id)).agg(
         F.sum(F.when(F.col("_side") == 1, up_to).otherwise(-up_to)).alias("events"), *carried

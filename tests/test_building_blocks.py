@@ -56,6 +56,14 @@ def test_events_in_ranges_equals_brute_force(spark):
         assert got[rid] == want, rid
 
 
+def test_ranges_far_from_any_event(spark):
+    """Partitions that hold bounds but no event count from the events before them."""
+    ev = spark.createDataFrame([(1, 5), (1, 500)], "g long, t long")
+    rg = spark.createDataFrame([(i, 1, 0, 10 + i) for i in range(200)], "rid long, g long, lo long, hi long")
+    got = events_in_ranges(ev, rg, "g", "t", "rid", "lo", "hi").collect()
+    assert len(got) == 200 and {r.events for r in got} == {1}
+
+
 def test_age_bands_and_leap_day(spark):
     df = spark.createDataFrame(
         [
