@@ -215,26 +215,20 @@ def late_dimension_unknown_key(
     )
 
 
-def with_unknown_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """dim_patient, dim_provider and dim_encounter_type with an 'Unknown' row under key -1."""
+def unknown_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The 'Unknown' row under key -1 of dim_patient, dim_provider and dim_encounter_type."""
     spark = dims["dim_patient"].sparkSession
-    out = dict(dims)
-    out["dim_patient"] = dims["dim_patient"].unionByName(
-        spark.createDataFrame(
-            [(UNKNOWN_KEY, None, "Unknown", "Unknown", None, "Unknown")],
-            dims["dim_patient"].schema,
-        )
-    )
-    out["dim_provider"] = dims["dim_provider"].unionByName(
-        spark.createDataFrame(
-            [(UNKNOWN_KEY, None, "Unknown", None, None, None, None, True)],
-            dims["dim_provider"].schema,
-        )
-    )
-    out["dim_encounter_type"] = dims["dim_encounter_type"].unionByName(
-        spark.createDataFrame([(UNKNOWN_KEY, "Unknown")], dims["dim_encounter_type"].schema)
-    )
-    return out
+    rows = {
+        "dim_patient": (UNKNOWN_KEY, None, "Unknown", "Unknown", None, "Unknown"),
+        "dim_provider": (UNKNOWN_KEY, None, "Unknown", None, None, None, None, True),
+        "dim_encounter_type": (UNKNOWN_KEY, "Unknown"),
+    }
+    return {name: spark.createDataFrame([row], dims[name].schema) for name, row in rows.items()}
+
+
+def with_unknown_members(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions with their unknown members added."""
+    return {**dims, **{name: dims[name].unionByName(row) for name, row in unknown_members(dims).items()}}
 
 
 def _bridge(

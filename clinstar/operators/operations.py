@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
@@ -141,3 +141,54 @@ def provider_caseload(
         .join(wh["dim_encounter_type"], "encounter_type_key", "left")
         .select("encounter_id", "full_date", "patient_id", "encounter_type_name", "total_allowed_amount")
     )
+
+
+def care_episodes(src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each patient's encounters chained into episodes that end after a gap without any.
+
+    An encounter belongs to the episode if it starts no later than the
+    readmission window after the end of an earlier one. An encounter without a
+    discharge, or with one before its start, ends as it starts. Encounters
+    that start on one day always belong together, so they are first reduced to
+    one row per patient and day: however many encounters a patient has, the
+    chaining handles no more rows of theirs than the calendar has days.
+    """
+    started = F.to_date("encounter_date")
+    visits = (
+        src["encounters"]
+        .where(F.col("patient_id").isNotNull())
+        .where(started.between(F.lit(settings.calendar_start), F.lit(settings.calendar_end)))
+        .select("encounter_id", "patient_id", "encounter_type", "encounter_date", "discharge_date")
+        .distinct()
+    )
+    bills = src["billing"].groupBy("encounter_id").agg(F.sum("allowed_amount").alias("billed"))
+
+    def totals(count: Column, stays: Column, amount: str) -> list[Column]:
+        return [
+            count.cast("bigint").alias("encounters"),
+            stays.cast("bigint").alias("inpatient_stays"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(22,2)").alias("total_allowed_amount"),
+        ]
+
+    daily = (
+        visits.join(bills, "encounter_id", "left")
+        .groupBy("patient_id", started.alias("day"))
+        .agg(
+            F.min("encounter_date").alias("first_start"),
+            F.max(F.greatest("encounter_date", "discharge_date")).alias("last_end"),
+            *totals(F.count("*"), F.count_if(F.col("encounter_type").eqNullSafe(settings.inpatient_type)), "billed"),
+        )
+    )
+    in_order = Window.partitionBy("patient_id").orderBy("day")
+    reach = F.max("last_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reach.isNull() | (F.col("first_start") > reach + F.expr(f"INTERVAL {settings.readmission_days} DAYS"))
+    numbered = daily.withColumn("begins", begins.cast("int")).withColumn("episode", F.sum("begins").over(in_order))
+    return (
+        numbered.groupBy("patient_id", "episode")
+        .agg(
+            F.min("first_start").alias("episode_start"),
+            F.max("last_end").alias("episode_end"),
+            *totals(F.sum("encounters"), F.sum("inpatient_stays"), "total_allowed_amount"),
+        )
+        .drop("episode")
+    )

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinstar.functions.workspace import new_path
-from clinstar.operators import analytics, operations, quality
+from clinstar.operators import analytics, mart, operations, quality, readmission_risk as risk
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.plans.warehouse import (
@@ -22,6 +23,7 @@ from clinstar.plans.warehouse import (
     full_refresh,
     gated_refresh,
     load_typed,
+    read_published,
     read_star,
     read_star_sources,
     table_row_counts,
@@ -36,6 +38,9 @@ FREQUENT_DIAGNOSIS_ID = 10007
 # The group attending provider and the year of the caseload report.
 ATTENDING_PROVIDER_ID = 1999000001
 CASELOAD_PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+# The readmission risk is learned from stays discharged before the first date,
+# whose outcome was known by the second; stays from the second on are scored.
+RISK_LEARNED_BEFORE, RISK_SCORED_FROM = dt.datetime(2022, 12, 1), dt.datetime(2023, 1, 1)
 
 _BUILDS: dict[tuple[str, str], str] = {}
 
@@ -207,6 +212,21 @@ def daily_inpatient_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     return operations.daily_inpatient_census(read_star_sources(spark, sf_dir))
 
 
+def care_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return operations.care_episodes(read_sources(spark, sf_dir, ("encounters", "billing")))
+
+
+def readmission_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the readmission risk from past stays, store the model, score later stays with it."""
+    src = read_sources(spark, sf_dir, ("encounters", "patients", "encounter_diagnoses"))
+    path = new_path(spark, "inpatient-stays")
+    risk.inpatient_stays(src["encounters"], src["patients"], src["encounter_diagnoses"]).write.parquet(path)
+    stays = spark.read.parquet(path)
+    model = new_path(spark, "readmission-model")
+    risk.fit_risk(stays.where(F.col("discharge_date") < F.lit(RISK_LEARNED_BEFORE)), model)
+    return risk.score_risk(stays.where(F.col("discharge_date") >= F.lit(RISK_SCORED_FROM)), model)
+
+
 # --- reports on the star -----------------------------------------------------------
 
 
@@ -276,6 +296,24 @@ def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def published_encounter_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published build as one flat table, written for reporting tools."""
+    star(spark, sf_dir)
+    root = _BUILDS[spark.sparkContext.applicationId, sf_dir].rpartition("/")[0]
+    path = new_path(spark, "encounter-mart")
+    mart.encounter_mart(read_published(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the encounter change feed alters in the fact: the build with it against the one without."""
+    changed = {**read_star_sources(spark, sf_dir), "encounters": cdc_apply(spark, sf_dir)}
+    _, after, _ = full_refresh(spark, changed, new_path(spark, "warehouse"), allow_violations=True)
+    path = new_path(spark, "build-difference")
+    mart.compare_builds(star(spark, sf_dir), after).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- quality -------------------------------------------------------------------------
 
 

@@ -89,18 +89,13 @@ def _write_all(jobs: dict[str, Callable[[], DataFrame]], path: str) -> dict[str,
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_star(
+def write_dimensions(
     spark: SparkSession,
     src: dict[str, DataFrame],
     path: str,
     settings: WarehouseSettings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
-    """Write all eleven tables under ``path`` in dependency order and read them back.
-
-    Tables that do not depend on one another are written concurrently. Each
-    table is read back before the next one is built from it, so the fact and
-    the bridges join stored dimensions instead of recomputing them.
-    """
+    """Write the eight dimensions under ``path`` and read them back."""
     wh = _write_all(
         {
             "dim_date": lambda: dims_ops.dim_date(
@@ -122,6 +117,22 @@ def write_star(
         path,
         "dim_provider",
     )
+    return wh
+
+
+def write_star(
+    spark: SparkSession,
+    src: dict[str, DataFrame],
+    path: str,
+    settings: WarehouseSettings = DEFAULT_SETTINGS,
+) -> dict[str, DataFrame]:
+    """Write all eleven tables under ``path`` in dependency order and read them back.
+
+    Tables that do not depend on one another are written concurrently. Each
+    table is read back before the next one is built from it, so the fact and
+    the bridges join stored dimensions instead of recomputing them.
+    """
+    wh = write_dimensions(spark, src, path, settings)
     wh["fact_encounter"] = _write_table(fact_ops.fact_encounter(src, wh), path, "fact_encounter")
     wh.update(
         _write_all(
@@ -216,6 +227,17 @@ def read_star(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{path}/{name}") for name in WAREHOUSE_TABLES}
 
 
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the build last published under ``root``, in any session.
+
+    A build that is still being written or was blocked is not seen.
+    """
+    build = published_build(spark, root)
+    if build is None:
+        raise FileNotFoundError(f"no build has been published under {root}")
+    return read_star(spark, build)
+
+
 def _publication_log(root: str) -> str:
     return f"{root}/_published"
 
