@@ -17,8 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("11011011", "10111101", "11100111")
-"""Positions of a run of words that a seed compares (1) and ignores (0)."""
+MASKS = ("11111", "110111", "11010011")
+"""Positions of a run of words that a seed compares (1) and ignores (0).
+
+Wherever words are replaced, an overlap within the limits below has a run that
+one of these masks finds.
+"""
+
+MIN_ITEM_WORDS = 8
+"""Fewest words of a test item that is searched for."""
 
 MIN_WORDS = 13
 """Equal words of an overlap that counts; for shorter items four fifths of their words."""
@@ -29,12 +36,11 @@ MIN_SHARE = 0.8
 BLOCK_CHARS = 32_000_000
 """Characters of test items that are compared with the documents at a time."""
 
-_SPAN = len(MASKS[0])
-_MISMATCH = -MIN_SHARE / (1 - MIN_SHARE)
+_MISMATCH = -round(MIN_SHARE / (1 - MIN_SHARE))
 _PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, _SPAN, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, max(map(len, MASKS)), dtype=np.uint64) | np.uint64(1)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -44,7 +50,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _seeds(ids: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a masked run starts and its hash; runs with a word 0 are left out."""
-    n = len(ids) - _SPAN + 1
+    n = max(0, len(ids) - len(mask) + 1)
     used = [i for i, bit in enumerate(mask) if bit == "1"]
     known = ids > 0
     whole = known[used[0] : used[0] + n].copy()
@@ -67,7 +73,7 @@ class TestItems:
         self.items = [self.numbered(ws) for ws in words]
         self.seeds = []
         for mask in MASKS:
-            rows = [(i, *_seeds(ids, mask)) for i, ids in enumerate(self.items) if len(ids) >= _SPAN]
+            rows = [(i, *_seeds(ids, mask)) for i, ids in enumerate(self.items) if len(ids) >= MIN_ITEM_WORDS]
             hashes = np.concatenate([h for _, _, h in rows] or [np.zeros(0, np.uint64)])
             owner = np.concatenate([np.full(len(h), i) for i, _, h in rows] or [np.zeros(0, np.int64)])
             starts = np.concatenate([at for _, at, _ in rows] or [np.zeros(0, np.int64)])
@@ -80,8 +86,6 @@ class TestItems:
     def overlaps(self, words: list[bytes]) -> list[tuple[int, int, int, int]]:
         """(item, first word in the document, words, equal words) of each item's best overlap."""
         ids = self.numbered(words)
-        if len(ids) < _SPAN:
-            return []
         laid: set[tuple[int, int]] = set()
         for mask, (hashes, owner, starts) in zip(MASKS, self.seeds):
             at, found = _seeds(ids, mask)
@@ -99,14 +103,20 @@ class TestItems:
 
     @staticmethod
     def _compare(ids: np.ndarray, item: np.ndarray, offset: int) -> tuple[int, int, int]:
-        """The stretch of the item laid at ``offset`` in which enough words are equal."""
+        """The stretch of the item laid at ``offset`` with the most equal words, of those with ``MIN_SHARE`` equal.
+
+        It begins and ends with an equal word.
+        """
         low, high = max(0, offset), min(len(ids), offset + len(item))
         same = ids[low:high] == item[low - offset : high - offset]
-        sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, _MISMATCH))])
-        gain = sums - np.minimum.accumulate(sums)
-        end = int(gain.argmax())
-        start = int(sums[: end + 1].argmin())
-        return low + start, end - start, int(same[start:end].sum())
+        sums = np.concatenate([[0], np.cumsum(np.where(same, 1, _MISMATCH))])
+        counts = np.concatenate([[0], np.cumsum(same)])
+        starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+        equal = counts - counts[starts]
+        end = int(equal.argmax())
+        start = int(starts[end])
+        start += int(same[start:end].argmax()) if end > start else 0
+        return low + start, end - start, int(equal[end])
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -114,10 +124,10 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``first_word``
-    (position in the document), ``n_words`` and ``n_equal`` of the longest
-    overlap per document row and item row. Words are compared without case and
-    ASCII punctuation. Items of fewer than eight words are too common to
-    search for; they, null texts and empty tables match nothing.
+    (position in the document), ``n_words`` and ``n_equal`` of the overlap with
+    the most equal words per document row and item row. Words are compared
+    without case and ASCII punctuation. Items of fewer than eight words are too
+    common to search for; they, null texts and empty tables match nothing.
 
     Items are held in memory in blocks of about ``BLOCK_CHARS`` characters,
     each compared with all documents, so a test set of any size is searched.

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from clinstar.llm import decontamination
 from clinstar.llm.decontamination import drop_contaminated, find_overlaps
 
 RNG = random.Random(11)
@@ -32,6 +33,21 @@ def test_passages_with_replaced_words_are_found(spark, documents, odd_rows):
     assert kept.count() == docs.count() - 4
 
 
+def test_scattered_replaced_words_hide_no_passage():
+    for n_words in range(8, 41):
+        item = ITEM[:n_words]
+        index = decontamination.TestItems([(1, " ".join(item))])
+        patterns = [{5, 8}, set(range(3, n_words, 5)), set(range(4, n_words, 5))]
+        patterns += [set(RNG.sample(range(n_words), n_words // 5)) for _ in range(60)]
+        for replaced in patterns:
+            words = [b"other" if i in replaced else w.encode() for i, w in enumerate(item)]
+            equal = sum(w != b"other" for w in words)
+            if equal >= 0.8 * n_words:
+                (found,) = index.overlaps([b"before"] * 9 + words + [b"after"] * 9)
+                assert found[3] >= min(13, 0.8 * n_words) and found[3] >= 0.8 * found[2]
+                assert found[3] == equal
+
+
 def test_blocks_of_items_find_the_same(spark, documents, monkeypatch):
     items = [[f"i{k}w{j}" for j in range(20)] for k in range(12)]
     table = spark.createDataFrame([(k, " ".join(ws)) for k, ws in enumerate(items)], "item_id long, text string")
