@@ -31,6 +31,11 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line without case, digits and surrounding white space."""
+    return F.xxhash64(F.btrim(F.lower(F.regexp_replace(line, r"[0-9]+", "0"))))
+
+
 def _repeat_words(words: Column, spots: Column) -> Column:
     """Words covered by windows whose (hash, start) stands beside an equal hash in sorted ``spots``."""
     size = F.size(spots)
@@ -90,7 +95,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.transform(
             "lines",
             lambda line: F.struct(
-                F.xxhash64(F.btrim(F.lower(F.regexp_replace(line, r"[0-9]+", "0")))).alias("hash"),
+                _line_hash(line).alias("hash"),
                 F.regexp_count(line, F.lit(_WORD)).alias("words"),
             ),
         ).alias("lines"),
@@ -110,29 +115,40 @@ def boilerplate_lines(measured: DataFrame) -> DataFrame:
     return common.select(F.coalesce(sharing["host"], F.lit("")).alias("host"), "hash")
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
-    """Measures and verdict of every document.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source`` (the host; null and
-    empty count as one host); other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few words or too
-    many repeated ones), ``n_boilerplate_words`` and ``kept``. Null and empty
-    texts have no words and fail.
-    """
+def _judged(docs: DataFrame) -> DataFrame:
+    """Measures, verdict and the hashes of the boilerplate lines of every document."""
     measured = staged(measure(docs).withColumn("row", F.monotonically_increasing_id()), "measured-documents")
     common = staged(boilerplate_lines(measured), "boilerplate-lines")
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("line")).select(
         "row", "host", "line.hash", "line.words"
     )
-    removed = join_by_size(lines, common, ["host", "hash"], "inner").groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"))
+    removed = (
+        join_by_size(lines, common, ["host", "hash"], "inner")
+        .groupBy("row")
+        .agg(F.sum("words").alias("n_boilerplate_words"), F.collect_set("hash").alias("boilerplate"))
+    )
     left = F.col("n_words") - F.col("n_boilerplate_words")
     judged = measured.drop("lines").join(removed, "row", "left").fillna(0, ["n_boilerplate_words"])
     judged = judged.withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > int(100 * MAX_REPEATED) * F.col("n_words")),
     )
-    return judged.select(
+    return judged.withColumn(
+        "kept", ~F.col("base_failed") & (left >= MIN_WORDS) & (left >= MIN_LEFT * F.col("n_words"))
+    )
+
+
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """Measures and verdict of every document.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source`` (the host; null and
+    empty count as one host); other columns are ignored. Returns one row per
+    input row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few words or too
+    many repeated ones), ``n_boilerplate_words`` and ``kept``. Null and empty
+    texts have no words and fail.
+    """
+    return _judged(docs).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -140,16 +156,30 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (left >= MIN_WORDS) & (left >= MIN_LEFT * F.col("n_words"))).alias("kept"),
+        "kept",
         "n_boilerplate_words",
     )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns.
+    """The rows of ``docs`` that the rules keep, their ``text`` without boilerplate lines.
 
-    Rows without a ``doc_id`` cannot be matched to a verdict and go; of rows
-    that share a ``doc_id`` all stay if one is kept.
+    All other lines and columns stay as they are. Rows without a ``doc_id``
+    go; rows that share one are judged each by its own text.
     """
-    kept = judge_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    host = F.coalesce(F.col("host"), F.lit(""))
+    keys = ["doc_id", "host", "text_hash"]
+    good = _judged(docs).where("kept").select("doc_id", host.alias("host"), "text_hash", "boilerplate").dropDuplicates(keys)
+    text = F.col("text").cast("string")
+    rows = docs.select(
+        F.struct("*").alias("document"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"),
+    )
+    lines = F.split("document.text", "\n")
+    content = F.filter(lines, lambda line: ~F.array_contains("boilerplate", _line_hash(line)))
+    cleaned = F.when(F.col("boilerplate").isNull(), F.col("document.text")).otherwise(F.array_join(content, "\n"))
+    return rows.join(good, keys).select(
+        *(cleaned.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns)
+    )

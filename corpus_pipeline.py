@@ -18,7 +18,7 @@ from clinstar.llm.storage import read_table, staged
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with enough words that neither repeat themselves nor consist of boilerplate."""
+    """Documents with enough words that neither repeat themselves nor consist of boilerplate, without boilerplate lines."""
     return line_quality.keep_good_documents(docs)
 
 

@@ -38,6 +38,15 @@ def test_boilerplate_of_a_host_depletes_documents(documents):
     assert verdict[100] == (False, 11) and verdict[101] == verdict[102] == (True, 0)
 
 
+def test_kept_documents_lose_the_boilerplate_of_their_host(documents):
+    menu = "Home News 1 Sport"
+    own = [f"page {'x' * (i + 1)} tells\n\n  a story in words that no other page here has {'y' * (i + 1)}" for i in range(40)]
+    rows = [(i, f"{menu}\n{text}\n{menu.lower()} ", None, "a.example") for i, text in enumerate(own)]
+    rows += [(100, f"{menu}\n{own[0]}", None, "b.example"), (101, f"{menu}\n{own[0]}", None, None), (0, "too short", None, "a.example")]
+    found = sorted((r.doc_id, r.text) for r in keep_good_documents(documents(rows)).collect())
+    assert found == [*enumerate(own), (100, f"{menu}\n{own[0]}"), (101, f"{menu}\n{own[0]}")]
+
+
 def test_copies_of_one_text_are_not_boilerplate(documents):
     text = "this one text of twelve words came in many copies from its host"
     rows = [(i, text, None, "a.example") for i in range(60)]
