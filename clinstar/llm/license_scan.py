@@ -1,7 +1,8 @@
 """Licences of files, from notices in their texts or from the nearest licence file above them.
 
 Statements are compared with licence notices by the cosine of sparse TF-IDF
-vectors. A file without a notice inherits the licence of the nearest directory
+vectors, and licences without a heading are told apart by their whole texts. A
+file without a notice inherits the licence of the nearest directory
 that has a licence file.
 """
 
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstar.llm.license_templates import NOTICES
+from clinstar.llm.license_templates import NOTICES, TEXTS
 from clinstar.llm.storage import join_by_size, staged
 
 MIN_SIMILARITY = 0.8
+MIN_TEXT_SIMILARITY = 0.9
+"""Smallest cosine of a passage and a whole licence text."""
+
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 """Names of files whose licence covers their directory and all below it."""
 
@@ -27,6 +31,10 @@ _ANCHOR = re.compile(r"licen[cs]e|permission|redistribut|public domain|creative
 _TERM = re.compile(r"[a-z]+[0-9]*(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
 
+_OPENING_TERMS = 5
+"""First terms of a whole licence text, by which its place in a file is found."""
+
+
 def _terms(text: str) -> Counter:
     return Counter(_TERM.findall(text.lower()))
 
@@ -44,6 +52,11 @@ class NoticeIndex:
         for i, (_, terms) in enumerate(texts):
             for term, weight in self._vector(terms).items():
                 self.postings[term].append((i, weight))
+        self.texts = {}
+        for name, text in TEXTS.items():
+            terms = _TERM.findall(text.lower())
+            self.texts[name] = terms[:_OPENING_TERMS], len(terms), self._vector(Counter(terms))
+        self.first_terms = {opening[0] for opening, _, _ in self.texts.values()}
 
     def _vector(self, terms: Counter) -> dict[str, float]:
         raw = {t: (1 + math.log(n)) * self.weights.get(t, self.rare) for t, n in terms.items()}
@@ -61,17 +74,38 @@ class NoticeIndex:
         best = min(scores, key=lambda i: (-round(scores[i], 12), self.names[i]))
         return scores[best], self.names[best]
 
+    def whole_text(self, text: str) -> tuple[float, str | None]:
+        """The first passage that is a whole licence text, however it is wrapped or commented."""
+        terms = _TERM.findall(text.lower())
+        for start in range(len(terms)):
+            if terms[start] in self.first_terms:
+                best: tuple[float, str | None] = (0.0, None)
+                for name, (opening, length, vector) in self.texts.items():
+                    if terms[start : start + _OPENING_TERMS] == opening:
+                        passage = self._vector(Counter(terms[start : start + length]))
+                        score = sum(weight * vector.get(term, 0.0) for term, weight in passage.items())
+                        best = max(best, (score, name), key=lambda found: found[0])
+                if best[0] >= MIN_TEXT_SIMILARITY:
+                    return best
+        return 0.0, None
+
     def find(self, text: str | None) -> tuple[float, str | None]:
-        """The best statement of a whole text: a line, a sentence or a paragraph that speaks of licensing."""
+        """The licence of a file: its best statement, or the whole text that the statement opens.
+
+        A statement is a line, a sentence or a paragraph that speaks of licensing.
+        """
         best: tuple[float, str | None] = (0.0, None)
         if not text or not _ANCHOR.search(text):
             return best
-        for paragraph in re.split(r"\n\s*\n", text):
+        for paragraph in re.split(r"\n[\W_]*\n", text):
             if _ANCHOR.search(paragraph):
                 lines = [line for line in paragraph.split("\n") if _ANCHOR.search(line)]
                 sentences = [s for s in re.split(r"(?<=[.;:])\s+", paragraph) if _ANCHOR.search(s)]
                 for statement in dict.fromkeys([*lines, *sentences, paragraph]):
                     best = max(best, self.closest(statement), key=lambda found: found[0])
+        if best[0] < MIN_SIMILARITY or best[1] in self.texts:
+            whole = self.whole_text(text)
+            return whole if whole[1] else best
         return best
 
 

@@ -1,6 +1,11 @@
 from __future__ import annotations
 
-from clinstar.llm.license_scan import scan_licenses
+import textwrap
+
+import pytest
+
+from clinstar.llm.license_scan import NoticeIndex, scan_licenses
+from clinstar.llm.license_templates import NOTICES, TEXTS
 
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."
 
@@ -34,3 +39,25 @@ def test_notices_and_inheritance(spark):
         9: (None, "none", None),
     }
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", TEXTS)
+def test_whole_licence_texts(name):
+    text = "\n".join(textwrap.wrap(TEXTS[name], 70)).replace("copyright holder nor", "Example Project nor")
+    index = NoticeIndex(NOTICES)
+    for file in (f"Copyright (c) 2020 Someone\n\n{text}\n", textwrap.indent(f"Copyright Someone\n\n{text}\n", "# ", lambda _: True) + "\nimport os\n" * 50):
+        similarity, found = index.find(file)
+        assert found == name and similarity > 0.9
+
+
+def test_headings_and_headers_of_related_licences():
+    header = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.
+#
+# This library is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY."""
+    heading = "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright"
+    index = NoticeIndex(NOTICES)
+    assert index.find(header)[1] == "LGPL-2.1" and index.find(heading)[1] == "AGPL-3.0"
