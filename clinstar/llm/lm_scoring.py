@@ -43,6 +43,10 @@ NEW_BYTE = 0.02
 """Share of a context's different bytes that counts towards its escape, beside those seen once."""
 
 RUN_WORDS = 4_000_000
+
+STRETCH_WORDS = 100_000
+"""Distinct words that one task sorts and scores at a time; sets how many tasks share the vocabulary."""
+
 SMOOTHING = 0.1
 
 _END = b""
@@ -147,15 +151,20 @@ class _Stretch:
         return np.flatnonzero(self.shared < depth)
 
     def edges(self) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
-        """(tree, context, next bytes, counts) for all contexts of the first and the last word."""
+        """(tree, context, next bytes, counts) for all contexts of the first and the last word.
+
+        A context without counts is given too: its words here were never
+        learned, but a neighbouring task may have learned from it.
+        """
         for depth in range(DEPTH):
             outer, inner = self.starts(depth), self.starts(depth + 1)
             ends = {(0, int(outer[1]) if len(outer) > 1 else len(self.words)), (int(outer[-1]), len(self.words))}
             for tree, counts in enumerate(self.counts):
                 seen = np.add.reduceat(counts, inner)
                 for first, last in ends:
-                    here = (inner >= first) & (inner < last) & (seen > 0) & (self.coded[inner] > depth)
-                    if here.any():
+                    coded = (inner >= first) & (inner < last) & (self.coded[inner] > depth)
+                    if coded.any():
+                        here = coded & (seen > 0)
                         yield tree, self.cells[first, :depth].tobytes(), self.cells[inner[here], depth].astype(np.int64), seen[here]
 
     def log_probabilities(self, edges: list[dict[bytes, dict[int, int]]], shorts: list[ByteContexts]) -> np.ndarray:
@@ -246,9 +255,13 @@ def _merge_contexts(rows: pa.Table) -> pa.Table:
     return _context_row(tree, context, last_byte, keys, np.bincount(where, counts, len(keys)), rows.num_rows)
 
 
-def _score_words(vocabulary: DataFrame, trees: int) -> DataFrame:
-    """``word``, ``seen`` and ``log_p0``, ... (one for each tree) for every distinct word."""
-    ordered = vocabulary.repartitionByRange("word").sortWithinPartitions("word").checkpoint()
+def _score_words(vocabulary: DataFrame, stretches: int, trees: int) -> DataFrame:
+    """``word``, ``seen`` and ``log_p0``, ... (one for each tree) for every distinct word.
+
+    The sorted words are dealt over ``stretches`` tasks; the scores do not
+    depend on how many.
+    """
+    ordered = vocabulary.repartitionByRange(stretches, "word").sortWithinPartitions("word").checkpoint()
     found = ordered.mapInArrow(_contexts, _CONTEXT_SCHEMA)
     merged = found.groupBy("tree", "context", "last_byte").applyInArrow(_merge_contexts, _CONTEXT_SCHEMA)
     edges: list[dict[bytes, dict[int, int]]] = [{} for _ in range(trees)]
@@ -300,7 +313,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = runs.where("word is not null")
     counts = [f"seen{t}" for t in range(len(shares))]
     vocabulary = words.groupBy("word").agg(*(F.sum(c).alias(c) for c in counts))
-    scored = staged(_score_words(vocabulary, len(shares)), "word-scores")
+    distinct = words.agg(F.approx_count_distinct("word")).first()[0]
+    scored = staged(_score_words(vocabulary, distinct // STRETCH_WORDS + 1, len(shares)), "word-scores")
     tokens, distinct = scored.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
     asked = words.select(F.col("run").alias("of_run"), "number", "word")
     return _score_runs(runs, asked.join(scored, "word").drop("word"), Totals(tokens or 0, distinct or 0, shares))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from clinstar.llm import lm_scoring
 from clinstar.llm.lm_scoring import DEPTH, NEW_BYTE, score_documents
 
 
@@ -72,6 +73,14 @@ def test_held_out_texts_are_likelier_than_under_word_frequencies(spark, data_dir
     assert score > base
 
 
+def test_scores_do_not_depend_on_how_the_vocabulary_is_dealt(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("held_out", F.col("doc_id") % 5 == 0)
+    few = {r.doc_id: r.score for r in score_documents(docs).collect()}
+    monkeypatch.setattr(lm_scoring, "STRETCH_WORDS", 500)
+    many = {r.doc_id: r.score for r in score_documents(docs).collect()}
+    assert many == pytest.approx(few, rel=1e-5)
+
+
 def test_odd_documents_and_nothing_to_learn(documents, odd_rows):
     docs = documents(odd_rows)
     found = score_documents(docs.withColumn("held_out", F.lit(None).cast("boolean"))).collect()
