@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from clinstar.llm import (
     byte_bpe,
+    centroid_clustering,
     chat_format,
     decontamination,
+    document_sketch,
     html_extraction,
+    importance_sampling,
     language_id,
     license_scan,
     line_quality,
@@ -101,3 +104,41 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def file_licenses(files: DataFrame) -> DataFrame:
     """Licence of every file, from its own notice or the nearest licence file above it."""
     return license_scan.scan_licenses(files)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every usable embedding vector."""
+    return centroid_clustering.cluster_vectors(read_table(spark, folder, "embeddings")).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        centroid_clustering.centroid_digest("centroid").alias("centroid_sha256"),
+    )
+
+
+def compared_texts(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and of its ``edited`` form, and how alike text, edited and ``next_text`` are."""
+    sketched = texts.withColumns(
+        {
+            "own": document_sketch.text_sketch("text"),
+            "changed": document_sketch.text_sketch("edited"),
+            "following": document_sketch.text_sketch("next_text"),
+        }
+    )
+    return sketched.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.base64("own").alias("fingerprint"),
+        F.base64("changed").alias("edited_fingerprint"),
+        document_sketch.resemblance("own", "changed").alias("near_edited"),
+        document_sketch.resemblance("own", "following").alias("near_next"),
+        document_sketch.distinct_shingles("own").alias("distinct_shingles"),
+    )
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to resemble the benchmark texts, with weights and ranks."""
+    return importance_sampling.draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
