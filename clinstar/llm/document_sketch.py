@@ -134,6 +134,28 @@ def distinct_shingles(fingerprint: Column | str) -> Column:
     return of(fingerprint)
 
 
+def compare_texts(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprint a text and others in one step, and estimate how alike the text is to each of them.
+
+    A struct of ``sketches`` (of the text, then of the others), ``alike`` (one
+    number for each other text) and ``distinct`` (shingles of the text), as
+    the functions above give them one by one.
+    """
+
+    @F.arrow_udf("sketches array<binary>, alike array<double>, distinct double")
+    def of(*columns: pa.Array) -> pa.Array:
+        sketches, alike, distinct = [], [], []
+        for row in zip(*columns):
+            own, *rest = (sketch(t.as_py()) for t in row)
+            sketches.append([_stored(s) for s in (own, *rest)])
+            alike.append([_share_of_both(own, s) for s in rest])
+            distinct.append(_distinct(own))
+        parts = [pa.array(sketches, pa.list_(pa.binary())), pa.array(alike, pa.list_(pa.float64())), pa.array(distinct, pa.float64())]
+        return pa.StructArray.from_arrays(parts, ["sketches", "alike", "distinct"])
+
+    return of(text, *others)
+
+
 def merge_sketches(fingerprints: DataFrame, by: str, column: str = "fingerprint") -> DataFrame:
     """One fingerprint for each value of ``by``, as if made from all texts behind its rows.
 

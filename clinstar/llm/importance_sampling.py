@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.functions.ranking import with_positions
+from clinstar.llm.storage import staged
 
 BUCKETS = 10_000
 LONGEST_RUN = 2
@@ -146,7 +147,8 @@ def draw_documents(
     count and may be drawn each, and rows without an id share one noise value.
     """
     gains = bucket_gains(_bucket_counts(target, buckets), _bucket_counts(docs, buckets))
-    scored = _weights(docs, gains).withColumn("score", F.col("weight") + _noise(seed))
+    # Stored, since sorting reads its input twice.
+    scored = staged(_weights(docs, gains), "document-weights").withColumn("score", F.col("weight") + _noise(seed))
     short = F.col("n_words") < min_words
     ranked = with_positions(scored.withColumn("short", short), ["short", F.desc("score"), F.asc_nulls_last("doc_id")], "place")
     drawn = ranked.where(~F.col("short")).count() * percent // 100

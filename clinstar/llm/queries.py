@@ -120,22 +120,16 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def compared_texts(texts: DataFrame) -> DataFrame:
     """Fingerprints of each ``text`` and of its ``edited`` form, and how alike text, edited and ``next_text`` are."""
-    sketched = texts.withColumns(
-        {
-            "own": document_sketch.text_sketch("text"),
-            "changed": document_sketch.text_sketch("edited"),
-            "following": document_sketch.text_sketch("next_text"),
-        }
-    )
-    return sketched.select(
+    compared = texts.withColumn("found", document_sketch.compare_texts("text", "edited", "next_text"))
+    return compared.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.base64("own").alias("fingerprint"),
-        F.base64("changed").alias("edited_fingerprint"),
-        document_sketch.resemblance("own", "changed").alias("near_edited"),
-        document_sketch.resemblance("own", "following").alias("near_next"),
-        document_sketch.distinct_shingles("own").alias("distinct_shingles"),
+        F.base64(F.col("found.sketches")[0]).alias("fingerprint"),
+        F.base64(F.col("found.sketches")[1]).alias("edited_fingerprint"),
+        F.col("found.alike")[0].alias("near_edited"),
+        F.col("found.alike")[1].alias("near_next"),
+        F.col("found.distinct").alias("distinct_shingles"),
     )
 
 

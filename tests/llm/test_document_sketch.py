@@ -36,8 +36,10 @@ def test_short_texts_are_compared_exactly(spark):
     texts = ["the cat sat on the mat", "the cat sat on a mat", "ok", "OK ", "", None, "中文文本"]
     rows = [(a, b) for a in texts for b in texts]
     df = spark.createDataFrame(rows, "a string, b string").select("a", "b", ds.text_sketch("a").alias("x"), ds.text_sketch("b").alias("y"))
-    for row in df.withColumn("alike", ds.resemblance("x", "y")).withColumn("inside", ds.containment("x", "y")).collect():
+    found = df.withColumn("alike", ds.resemblance("x", "y")).withColumn("inside", ds.containment("x", "y"))
+    for row in found.withColumn("together", ds.compare_texts("a", "b", "a")).collect():
         one, other = shingles(row.a), shingles(row.b)
+        assert row.together == ([row.x, row.y, row.x], [row.alike, 1.0], len(one))
         assert row.alike == (len(one & other) / len(one | other) if one | other else 1.0)
         assert row.inside == pytest.approx(len(one & other) / len(one) if one else 1.0)
 

@@ -66,11 +66,14 @@ def test_odd_documents(spark, odd_rows):
 
 
 def test_drawn_documents_resemble_the_target(spark):
-    """Texts are made up: half of the documents use the target's words."""
+    """Texts are made up: half of the documents use the target's words.
+
+    Their weights are about 1,700 higher, so each is exp(1.7), over five times, as likely to be drawn.
+    """
     random = np.random.default_rng(1)
     wanted, other = ([f"{p}{i}" for i in range(50)] for p in "wo")
     docs = [(i, " ".join(random.choice(wanted if i % 2 else other, 40))) for i in range(400)]
     df = spark.createDataFrame([(*d, "x", 1, 1, 1, 1) for d in docs], SCHEMA)
     target = spark.createDataFrame([(" ".join(random.choice(wanted, 1000)),)], "text string")
-    drawn = [r.doc_id % 2 for r in draw_documents(df, target, buckets=500).where("rank is not null").collect()]
-    assert len(drawn) == 100 and sum(drawn) > 90
+    drawn = [r.doc_id % 2 for r in draw_documents(df, target).where("rank is not null").collect()]
+    assert len(drawn) == 100 and 75 < sum(drawn) < 95
