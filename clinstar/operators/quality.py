@@ -109,18 +109,44 @@ def check_unique(wh: dict[str, DataFrame]) -> DataFrame:
     return _without_check(_count_report(wh, key_rules()))
 
 
+def _references(wh: dict[str, DataFrame]) -> DataFrame:
+    """``(target, value, reference)``: every reference made and, with a NULL ``reference``, every value that exists.
+
+    A row gives one entry for each of its references and for its own key, so
+    each table is scanned once.
+    """
+    entries: dict[str, list[Column]] = {}
+
+    def entry(table: str, column: str, target: str, reference: int | None) -> None:
+        fields = (F.lit(target).alias("target"), F.col(column).cast("bigint").alias("value"))
+        entries.setdefault(table, []).append(F.struct(*fields, F.lit(reference).cast("int").alias("reference")))
+
+    for number, (table, column, parent, key) in enumerate(FOREIGN_KEYS):
+        entry(table, column, f"{parent}.{key}", number)
+    for parent, key in sorted({(parent, key) for _, _, parent, key in FOREIGN_KEYS}):
+        entry(parent, key, f"{parent}.{key}", None)
+    stacked = [wh[table].select(F.inline(F.array(*found))) for table, found in entries.items()]
+    return _union(stacked).where(F.col("value").isNotNull())
+
+
 def check_foreign_keys(wh: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference has no row in the referenced table, per foreign key."""
-    parts = []
-    for table, col, ref_table, ref_col in FOREIGN_KEYS:
-        refs = wh[ref_table].select(F.col(ref_col).alias(col)).distinct()
-        orphans = wh[table].select(col).where(F.col(col).isNotNull()).join(refs, col, "left_anti")
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("rule"), "violations"
-            )
+    """Rows whose non-NULL reference has no row in the referenced table, per foreign key.
+
+    References to one value are counted in each task before they are brought
+    together, so a value that very many rows refer to costs one row a task.
+    """
+    counts = [F.count_if(F.col("reference") == i).alias(f"_r{i}") for i in range(len(FOREIGN_KEYS))]
+    per_value = _references(wh).groupBy("target", "value").agg(F.bool_or(F.col("reference").isNull()).alias("exists"), *counts)
+    orphans = per_value.where(~F.col("exists")).agg(*(F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(FOREIGN_KEYS))))
+    rules = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("rule"),
+            F.coalesce(F.col(f"_r{i}"), F.lit(0)).cast("bigint").alias("violations"),
         )
-    return _union(parts)
+        for i, (table, column, _, _) in enumerate(FOREIGN_KEYS)
+    ]
+    return orphans.select(F.inline(F.array(*rules)))
 
 
 def domain_rules() -> list[CountRule]:
@@ -300,8 +326,7 @@ def warehouse_validation_report(wh: dict[str, DataFrame]) -> DataFrame:
 
     Every rule of a table that is a count (not-null, uniqueness, domain, type
     bound, missing keys, negative totals) comes from one aggregate over that
-    table; foreign keys add one anti join each and repeated encounter ids one
-    aggregate.
+    table; foreign keys and repeated encounter ids add one aggregate each.
     """
     counted = _count_report(
         wh, not_null_rules() + key_rules() + domain_rules() + type_bound_rules() + load_rules()
@@ -348,12 +373,13 @@ def dq_load_gate(
     Returns ``(encounter_id, accepted, broken_rules)`` plus the encounter's
     columns, one row per encounter_id. Rules, in order: repeated_id,
     null_patient, unknown_patient, null_provider, unknown_provider,
-    null_type, date_outside_calendar. Only the current version of each
-    provider is looked up: one row per provider, so Spark can split the
-    encounters of a provider who sees very many.
+    null_type, date_outside_calendar. ``patients`` has one row per patient, and
+    only the current version of each provider is looked up. Both are joined as
+    they are stored, so Spark can split the encounters of a patient or
+    provider who has very many.
     """
     per_id = versions_per_key(encounters, "encounter_id")
-    known_patients = patients.select("patient_id").distinct().withColumn("_pat", F.lit(True))
+    known_patients = patients.select("patient_id", F.lit(True).alias("_pat"))
     known_providers = dim_provider.where("is_current").select("provider_id", F.lit(True).alias("_prov"))
     flagged = per_id.join(known_patients, "patient_id", "left").join(
         known_providers, "provider_id", "left"

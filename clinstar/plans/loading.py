@@ -19,6 +19,7 @@ from clinstar.functions.workspace import new_path
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.operators.history import apply_snapshots, cdc_apply
+from clinstar.plans.encounter_ranges import EncounterRanges, rows_of
 from clinstar.plans.warehouse import publish, published_build
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 
@@ -66,7 +67,9 @@ def append_dimension_rows(
     return spark.read.parquet(path)
 
 
-def _store_batch(spark: SparkSession, build: str, batch: DataFrame, src: dict[str, DataFrame]) -> None:
+def _store_batch(
+    spark: SparkSession, build: str, batch: DataFrame, src: dict[str, DataFrame | EncounterRanges]
+) -> None:
     """Store the bridge rows and then the facts of a keyed batch, leaving out what is stored.
 
     Only links of the batch's encounters and only stored rows with keys as
@@ -81,7 +84,7 @@ def _store_batch(spark: SparkSession, build: str, batch: DataFrame, src: dict[st
         ("procedure", fact_ops.bridge_encounter_procedure),
     ):
         table = "encounter_diagnoses" if kind == "diagnosis" else "encounter_procedures"
-        links = src[table].join(ids, "encounter_id", "left_semi")
+        links = rows_of(src[table], ids)
         path = f"{build}/bridge_encounter_{kind}"
         stored = spark.read.parquet(path).where(F.col("encounter_key") >= first)
         rows = bridge_rows(links, batch, spark.read.parquet(f"{build}/dim_{kind}"))
@@ -96,13 +99,15 @@ def incremental_load(
     spark: SparkSession,
     build: str,
     encounters: DataFrame,
-    src: dict[str, DataFrame],
+    src: dict[str, DataFrame | EncounterRanges],
 ) -> DataFrame:
     """Append facts and bridge rows for delivered encounters not yet in the stored fact.
 
     ``build`` is a written warehouse folder; ``encounters`` the delivered
     rows (repeats and already loaded encounters allowed); ``src`` supplies
-    bills and links. New facts get keys above the stored maximum in
+    bills and links, as plain tables or stored by encounter (see
+    ``encounter_ranges``), where a load reads only the files that can hold its
+    encounters. New facts get keys above the stored maximum in
     encounter_id order; stored rows keep theirs. Returns the fact read back.
 
     A batch is written with its keys and logged before any of it is stored. A
@@ -114,7 +119,10 @@ def incremental_load(
         _store_batch(spark, build, spark.read.parquet(last), src)
     stored = spark.read.parquet(f"{build}/fact_encounter")
     fresh_path = new_path(spark, "new-encounters")
-    encounters.join(stored.select("encounter_id"), "encounter_id", "left_anti").write.parquet(fresh_path)
+    # Facts are stored in order of encounter, so the range of the delivered ids skips most of them.
+    low, high = encounters.agg(F.min("encounter_id"), F.max("encounter_id")).first()
+    loaded = stored.where(F.col("encounter_id").between(F.lit(low), F.lit(high)))
+    encounters.join(loaded.select("encounter_id"), "encounter_id", "left_anti").write.parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)
     append_dimension_rows(spark, f"{build}/dim_encounter_type", _type_names(fresh), ["encounter_type_name"], "encounter_type_key")
     ids = fresh.select("encounter_id").distinct()
@@ -123,9 +131,9 @@ def incremental_load(
         spark.read.parquet(f"{build}/dim_patient"),
         fact_ops.current_provider_keys(spark.read.parquet(f"{build}/dim_provider")),
         spark.read.parquet(f"{build}/dim_encounter_type"),
-        src["billing"].join(ids, "encounter_id", "left_semi"),
-        src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
-        src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
+        rows_of(src["billing"], ids),
+        rows_of(src["encounter_diagnoses"], ids),
+        rows_of(src["encounter_procedures"], ids),
         key_start=(stored.agg(F.max("encounter_key")).first()[0] or 0) + 1,
     )
     batch_path = f"{batches}/{uuid.uuid4().hex[:12]}"
@@ -143,7 +151,7 @@ def _type_names(encounters: DataFrame) -> DataFrame:
 def refresh_incrementally(
     spark: SparkSession,
     build: str,
-    src: dict[str, DataFrame],
+    src: dict[str, DataFrame | EncounterRanges],
     settings: WarehouseSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Bring the warehouse at ``build`` up to date with ``src``; return the fact.

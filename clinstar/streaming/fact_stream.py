@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinstar.plans.encounter_ranges import EncounterRanges
 from clinstar.plans.loading import incremental_load
 from clinstar.sources.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, ddl
 
@@ -30,7 +31,7 @@ def stream_fact_load(
     spark: SparkSession,
     landing: str,
     build: str,
-    src: dict[str, DataFrame],
+    src: dict[str, DataFrame | EncounterRanges],
     checkpoint: str,
 ) -> DataFrame:
     """Load every encounter file in ``landing`` into the fact at ``build``; return the fact.
