@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.functions.workspace import new_path
 from clinstar.operators import analytics, mart, operations, quality, readmission_risk as risk
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
+from clinstar.plans.clustering import ClusteredTable
+from clinstar.plans.clustering import clustered_layout as clustered_layout_of
 from clinstar.plans.warehouse import (
     column_profile,
     create_warehouse,
@@ -43,6 +45,7 @@ CASELOAD_PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
 RISK_LEARNED_BEFORE, RISK_SCORED_FROM = dt.datetime(2022, 12, 1), dt.datetime(2023, 1, 1)
 
 _BUILDS: dict[tuple[str, str], str] = {}
+_CLUSTERED: dict[str, dict[str, ClusteredTable]] = {}
 
 
 def star(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -262,8 +265,25 @@ def provider_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.provider_daily_activity(star(spark, sf_dir))
 
 
+def _clustered(spark: SparkSession, sf_dir: str) -> dict[str, ClusteredTable]:
+    """The clustered copies that lookups read, stored once per session."""
+    wh = star(spark, sf_dir)
+    build = _BUILDS[spark.sparkContext.applicationId, sf_dir]
+    if build not in _CLUSTERED:
+        _CLUSTERED[build] = clustered_layout_of(spark, wh, new_path(spark, "clustered"))
+    return _CLUSTERED[build]
+
+
+def _keys(dim: DataFrame, condition: Column) -> list[int]:
+    """The surrogate keys of the few members of a dimension that meet a condition."""
+    return [r[0] for r in dim.where(condition).select(dim.columns[0]).collect()]
+
+
 def patient_encounter_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return analytics.patient_encounter_history(star(spark, sf_dir), TEST_PATIENT_ID)
+    wh = star(spark, sf_dir)
+    keys = _keys(wh["dim_patient"], F.col("patient_id") == TEST_PATIENT_ID)
+    fact = _clustered(spark, sf_dir)["fact_encounter"].where(patient_key=keys)
+    return analytics.patient_encounter_history({**wh, "fact_encounter": fact}, TEST_PATIENT_ID)
 
 
 def provider_caseload_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -276,12 +296,18 @@ def provider_caseload_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def diagnosis_encounter_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return analytics.diagnosis_encounter_lookup(star(spark, sf_dir), FREQUENT_DIAGNOSIS_ID)
+    wh = star(spark, sf_dir)
+    keys = _keys(wh["dim_diagnosis"], F.col("diagnosis_id") == FREQUENT_DIAGNOSIS_ID)
+    links = _clustered(spark, sf_dir)["bridge_encounter_diagnosis"].where(diagnosis_key=keys)
+    return analytics.diagnosis_encounter_lookup({**wh, "bridge_encounter_diagnosis": links}, FREQUENT_DIAGNOSIS_ID)
 
 
 def procedure_encounter_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = star(spark, sf_dir)
-    return analytics.procedure_encounter_lookup(wh, analytics.most_shared_procedure_code(wh))
+    codes = analytics.most_shared_procedure_code(wh)
+    keys = _keys(wh["dim_procedure"], F.col("cpt_code").isin([r.cpt_code for r in codes.collect()]))
+    links = _clustered(spark, sf_dir)["bridge_encounter_procedure"].where(procedure_key=keys)
+    return analytics.procedure_encounter_lookup({**wh, "bridge_encounter_procedure": links}, codes)
 
 
 def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -460,9 +486,8 @@ def fact_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clustered_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from clinstar.plans.loading import clustered_layout as rewrite_clustered
-
-    return rewrite_clustered(spark, star(spark, sf_dir), new_path(spark, "clustered"))
+    """The fact read back from its copy clustered by date, provider and patient."""
+    return clustered_layout_of(spark, star(spark, sf_dir), new_path(spark, "clustered"))["fact_encounter"].all()
 
 
 def pair_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

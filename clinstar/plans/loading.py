@@ -202,42 +202,6 @@ def fact_partitioned_write(spark: SparkSession, fact: DataFrame, path: str) -> D
     return spark.read.parquet(path)
 
 
-def clustered_layout(spark: SparkSession, wh: dict[str, DataFrame], path: str) -> DataFrame:
-    """Rewrite the fact and bridges in a layout that lets filtered reads skip files.
-
-    The fact is range-partitioned and sorted by (date_key, provider_key), so
-    row-group statistics prune on date and on date plus provider; Bloom
-    filters on provider_key and patient_key serve lookups by those keys.
-    Each bridge is range-partitioned and sorted by its dimension key. The
-    encounter key closes every range key, so a very frequent date, provider
-    or code is split over several tasks instead of written by one. Returns
-    the fact read back.
-    """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        wh["fact_encounter"]
-        .repartitionByRange(n, "date_key", "provider_key", "encounter_key")
-        .sortWithinPartitions("date_key", "provider_key", "encounter_key")
-        .write.mode("overwrite")
-        .option("parquet.bloom.filter.enabled#provider_key", "true")
-        .option("parquet.bloom.filter.enabled#patient_key", "true")
-        .parquet(f"{path}/fact_encounter")
-    )
-    for bridge, key in (
-        ("bridge_encounter_diagnosis", "diagnosis_key"),
-        ("bridge_encounter_procedure", "procedure_key"),
-    ):
-        (
-            wh[bridge]
-            .repartitionByRange(n, key, "encounter_key")
-            .sortWithinPartitions(key, "encounter_key")
-            .write.mode("overwrite")
-            .option(f"parquet.bloom.filter.enabled#{key}", "true")
-            .parquet(f"{path}/{bridge}")
-        )
-    return spark.read.parquet(f"{path}/fact_encounter")
-
-
 def provider_layout(fact: DataFrame, path: str) -> DataFrame:
     """Store the fact ordered by provider, then date, so that reads of one provider skip files."""
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))

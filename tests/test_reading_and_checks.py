@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinstar.functions.workspace import new_path
 from clinstar.operators import quality
 from clinstar.plans import jobs
+from clinstar.plans.clustering import LAYOUTS, ClusteredTable
 from clinstar.plans.encounter_ranges import EncounterRanges, store_children
 from clinstar.plans.loading import incremental_load
 from clinstar.plans.warehouse import read_star_sources, write_star
@@ -136,3 +137,28 @@ def test_streamed_facts_equal_a_full_build(spark, small_dir):
         stored = spark.read.parquet(f"{build}/{bridge}").join(fact, "encounter_key").drop(*fact.columns[:1], *fact.columns[2:])
         expected = wh[bridge].join(wh["fact_encounter"], "encounter_key").select(stored.columns)
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_lookups_by_any_clustered_column_open_fewer_files(spark):
+    """Made-up facts: one patient and one provider have a third of them, dates are dense."""
+    n = 20_000
+    mixed = lambda seed, size: f"pmod(xxhash64(id, {seed}), {size})"
+    fact = spark.range(n).selectExpr(
+        "id + 1 as encounter_key",
+        f"20200101 + {mixed(1, 28)} + 100 * {mixed(2, 12)} as date_key",
+        f"if(id % 3 = 0, 1, 1 + {mixed(3, 200)}) as provider_key",
+        f"if(id % 3 = 1, 7, 1 + {mixed(4, 5000)}) as patient_key",
+    )
+    table = ClusteredTable(spark, new_path(spark, "clustered"), LAYOUTS["fact_encounter"])
+    table.store(fact, files=64)
+    assert sorted(map(tuple, table.all().collect())) == sorted(map(tuple, fact.collect()))
+    for wanted, condition in (
+        ({"patient_key": [4321]}, "patient_key = 4321"),
+        ({"provider_key": [150, 151]}, "provider_key in (150, 151)"),
+        ({"date_key": range(20200601, 20200608)}, "date_key between 20200601 and 20200607"),
+        ({"provider_key": [1], "date_key": range(20201201, 20201229)}, "provider_key = 1 and date_key between 20201201 and 20201228"),
+    ):
+        found = table.where(**wanted)
+        assert len(found.inputFiles()) <= 32, wanted
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, fact.where(condition).collect()))
+    assert table.where(patient_key=[]).count() == table.where(patient_key=[10**6]).count() == 0
