@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinstar.functions.ranking import with_positions
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 
 
@@ -59,6 +60,56 @@ def double_posted_bills(billing: DataFrame) -> DataFrame:
     )
 
 
+def bills_after_load(billing: DataFrame, late_bills: DataFrame) -> DataFrame:
+    """Late bills once each, without those that ``billing`` already holds under the same id."""
+    return late_bills.distinct().join(billing.select("bill_id"), "bill_id", "left_anti")
+
+
+def late_bills_report(fact: DataFrame, billing: DataFrame, late_bills: DataFrame) -> DataFrame:
+    """Late bills of loaded encounters, with the loaded total and the amount it is short of."""
+    late = bills_after_load(billing, late_bills)
+    missing = late.groupBy("encounter_id").agg(
+        F.coalesce(F.sum("allowed_amount"), F.lit(0)).cast("decimal(22,2)").alias("missing_amount")
+    )
+    totals = fact.select("encounter_id", F.col("total_allowed_amount").alias("loaded_total")).join(missing, "encounter_id")
+    return late.join(totals, "encounter_id").select(
+        "bill_id", "encounter_id", "allowed_amount", "received_at", "loaded_total", "missing_amount"
+    )
+
+
+def rebooked_encounters(encounters: DataFrame, clinic_encounters: DataFrame, days: int = 7) -> DataFrame:
+    """Outpatient encounters whose patient sees the same provider again within ``days`` days.
+
+    Clinic bookings that the encounters hold too count once. Encounters are
+    numbered in order of patient, provider and time and joined with the next
+    number, so one patient's many encounters never gather in one task.
+    """
+    columns = ["encounter_id", "patient_id", "provider_id", "encounter_type", "encounter_date"]
+    extra = clinic_encounters.join(encounters.select("encounter_id"), "encounter_id", "left_anti")
+    visits = (
+        encounters.select(*columns)
+        .unionByName(extra.select(*columns))
+        .where("encounter_type = 'Outpatient' and patient_id is not null and provider_id is not null")
+        .drop("encounter_type")
+        .distinct()
+    )
+    numbered = with_positions(visits, ["patient_id", "provider_id", "encounter_date", "encounter_id"], "place")
+    following = numbered.select(
+        (F.col("place") - 1).alias("place"),
+        F.col("patient_id").alias("next_patient"),
+        F.col("provider_id").alias("next_provider"),
+        F.col("encounter_id").alias("next_encounter_id"),
+        F.col("encounter_date").alias("next_encounter_date"),
+    )
+    same = (F.col("patient_id") == F.col("next_patient")) & (F.col("provider_id") == F.col("next_provider"))
+    soon = F.col("next_encounter_date") <= F.col("encounter_date") + F.expr(f"INTERVAL {days} DAYS")
+    return (
+        numbered.join(following, "place")
+        .where(same & soon)
+        .select("encounter_id", "patient_id", "provider_id", "encounter_date", "next_encounter_id", "next_encounter_date")
+    )
+
+
 def duplicate_patient_candidates(patients: DataFrame) -> DataFrame:
     """Patients whose names and birth date agree with those of another patient id.
 

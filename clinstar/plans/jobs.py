@@ -207,6 +207,17 @@ def double_posted_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
     return operations.double_posted_bills(read_table(spark, sf_dir, "billing"))
 
 
+def late_bills_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late bills of loaded encounters, against the warehouse built before they came."""
+    bills = (read_table(spark, sf_dir, name) for name in ("billing", "late_bills"))
+    return operations.late_bills_report(star(spark, sf_dir)["fact_encounter"], *bills)
+
+
+def no_show_rebooking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Outpatient encounters repeated within a week, over the hospital's and the clinics' bookings."""
+    return operations.rebooked_encounters(*(read_table(spark, sf_dir, n) for n in ("encounters", "clinic_encounters")))
+
+
 def duplicate_patient_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return operations.duplicate_patient_candidates(read_table(spark, sf_dir, "patients"))
 

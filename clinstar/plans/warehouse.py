@@ -280,13 +280,33 @@ def full_refresh(
     """
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
     wh = write_star(spark, src, build, settings)
+    return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
+
+
+def publish_tables(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], allow_violations: bool = False
+) -> tuple[str, dict[str, DataFrame], DataFrame]:
+    """Write all eleven tables as a new build, validate it and publish it, like :func:`full_refresh`.
+
+    The tables may be derived from the build that is published now: readers
+    keep seeing that one until the new one is complete.
+    """
+    build = f"{root}/build-{uuid.uuid4().hex[:12]}"
+    wh = _write_all({name: lambda table=tables[name]: table for name in WAREHOUSE_TABLES}, build)
+    return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
+
+
+def _publish_checked(
+    spark: SparkSession, root: str, build: str, wh: dict[str, DataFrame], allow_violations: bool
+) -> DataFrame:
+    """Store the validation report of a written build and publish the build unless it forbids that."""
     report_path = f"{build}/_validation_report"
     warehouse_validation_report(wh).write.parquet(report_path)
     report = spark.read.parquet(report_path)
     if not allow_violations and blocking_violations(report).limit(1).count() > 0:
         raise PublishBlocked(f"build {build} has blocking violations; see {report_path}")
     publish(spark, root, build)
-    return build, wh, report
+    return report
 
 
 def gated_refresh(

@@ -17,8 +17,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.sources.schemas import SOURCE_SCHEMAS
+from clinstar.sources.schemas import LATER_SCHEMAS, SOURCE_SCHEMAS
 
+_DECLARED = {**SOURCE_SCHEMAS, **LATER_SCHEMAS}
 _CHECKED_FILES: dict[str, set[str]] = {}
 
 
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     if len(files) > 1 and new:
         _check_files(spark, path, name, new)
         checked.update(new)
-    return df.select([F.col(column) for column, _ in SOURCE_SCHEMAS[name]])
+    return df.select([F.col(column) for column, _ in _DECLARED[name]])
 
 
 def _check_files(spark: SparkSession, path: str, name: str, files: list[str]) -> None:
@@ -50,7 +51,7 @@ def _check_files(spark: SparkSession, path: str, name: str, files: list[str]) ->
     if _arrow_opens(files[0]):
         listed = spark.createDataFrame([(f,) for f in files], "file string")
         tasks = min(len(files), spark.sparkContext.defaultParallelism * 4)
-        faults = listed.repartition(tasks).mapInArrow(_footer_faults(dict(SOURCE_SCHEMAS[name])), "fault string")
+        faults = listed.repartition(tasks).mapInArrow(_footer_faults(dict(_DECLARED[name])), "fault string")
         if fault := faults.agg(F.min("fault")).first()[0]:
             raise SourceSchemaError(f"{name}: {fault}")
         return
@@ -103,7 +104,7 @@ def _footer_faults(declared: dict[str, str]):
 
 def _check_schema(name: str, df: DataFrame) -> None:
     found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    for column, type_ in SOURCE_SCHEMAS[name]:
+    for column, type_ in _DECLARED[name]:
         if column not in found:
             raise SourceSchemaError(f"{name}: column {column} is missing")
         if found[column] != type_:

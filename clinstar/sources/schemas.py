@@ -82,6 +82,12 @@ SOURCE_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     ),
 }
 
+# Tables that other systems or later deliveries add to the sources.
+LATER_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "late_bills": (*SOURCE_SCHEMAS["billing"], ("received_at", "timestamp_ntz")),
+    "clinic_encounters": SOURCE_SCHEMAS["encounters"],
+}
+
 # The ten tables the star schema is built from.
 STAR_INPUTS = (
     "specialties",

@@ -22,6 +22,8 @@ RAW_TABLES = (
     "billing",
     "provider_snapshots",
     "encounter_changes",
+    "late_bills",
+    "clinic_encounters",
 )
 
 
