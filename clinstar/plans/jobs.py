@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.functions.workspace import new_path
+from clinstar.functions.workspace import folders_for, new_path
 from clinstar.operators import analytics, mart, operations, quality, readmission_risk as risk
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
@@ -281,7 +281,8 @@ def _clustered(spark: SparkSession, sf_dir: str) -> dict[str, ClusteredTable]:
     wh = star(spark, sf_dir)
     build = _BUILDS[spark.sparkContext.applicationId, sf_dir]
     if build not in _CLUSTERED:
-        _CLUSTERED[build] = clustered_layout_of(spark, wh, new_path(spark, "clustered"))
+        with folders_for(build):
+            _CLUSTERED[build] = clustered_layout_of(spark, wh, new_path(spark, "clustered"))
     return _CLUSTERED[build]
 
 

@@ -148,6 +148,23 @@ def _type_names(encounters: DataFrame) -> DataFrame:
     return names.where(F.col("encounter_type_name").isNotNull()).distinct()
 
 
+def append_members(
+    spark: SparkSession, build: str, src: dict[str, DataFrame], settings: WarehouseSettings = DEFAULT_SETTINGS
+) -> None:
+    """Append the members that each dimension stored in ``build`` lacks; stored rows stay as they are."""
+
+    def append(name: str, rows: DataFrame) -> DataFrame:
+        key = f"{name}_key"
+        return append_dimension_rows(spark, f"{build}/dim_{name}", rows.drop(key), [f"{name}_id"], key)
+
+    specialty = append("specialty", dims_ops.dim_specialty(src["specialties"]))
+    department = append("department", dims_ops.dim_department(src["departments"]))
+    append("patient", dims_ops.dim_patient(src["patients"], settings.as_of))
+    append("provider", dims_ops.dim_provider(src["providers"], specialty, department, settings.load_date))
+    append("diagnosis", dims_ops.dim_diagnosis(src["diagnosis_codes"]))
+    append("procedure", dims_ops.dim_procedure(src["procedure_codes"]))
+
+
 def refresh_incrementally(
     spark: SparkSession,
     build: str,
@@ -160,17 +177,7 @@ def refresh_incrementally(
     that can be loaded now and are not yet in the fact. Stored rows stay as
     they are, and the same sources again add nothing.
     """
-
-    def append(name: str, rows: DataFrame, member: str) -> DataFrame:
-        key = f"{name}_key"
-        return append_dimension_rows(spark, f"{build}/dim_{name}", rows.drop(key), [member], key)
-
-    specialty = append("specialty", dims_ops.dim_specialty(src["specialties"]), "specialty_id")
-    department = append("department", dims_ops.dim_department(src["departments"]), "department_id")
-    append("patient", dims_ops.dim_patient(src["patients"], settings.as_of), "patient_id")
-    append("provider", dims_ops.dim_provider(src["providers"], specialty, department, settings.load_date), "provider_id")
-    append("diagnosis", dims_ops.dim_diagnosis(src["diagnosis_codes"]), "diagnosis_id")
-    append("procedure", dims_ops.dim_procedure(src["procedure_codes"]), "procedure_id")
+    append_members(spark, build, src, settings)
     return incremental_load(spark, build, src["encounters"], src)
 
 

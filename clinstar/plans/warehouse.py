@@ -15,11 +15,12 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.functions.workspace import append_log, folders_for, read_log
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.operators.quality import (
@@ -85,7 +86,10 @@ def _write_table(df: DataFrame, path: str, name: str) -> DataFrame:
 def _write_all(jobs: dict[str, Callable[[], DataFrame]], path: str) -> dict[str, DataFrame]:
     """Build and write independent tables concurrently; Spark runs their jobs side by side."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        futures = {name: pool.submit(lambda n=name: _write_table(jobs[n](), path, n)) for name in jobs}
+        # Each thread works in a copy of this context, which knows the build that is being written.
+        futures = {
+            name: pool.submit(copy_context().run, lambda n=name: _write_table(jobs[n](), path, n)) for name in jobs
+        }
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -242,26 +246,23 @@ def _publication_log(root: str) -> str:
     return f"{root}/_published"
 
 
+_LOG_COLUMNS = "published_at timestamp_ntz, build string"
+
+
+def published_builds(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all builds published under ``root``, in order of publication."""
+    return [r.build for r in sorted(read_log(spark, _publication_log(root), _LOG_COLUMNS))]
+
+
 def published_build(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published build under ``root``, or None."""
-    try:
-        log = spark.read.schema("published_at timestamp_ntz, build string").json(
-            _publication_log(root)
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = log.orderBy(F.col("published_at").desc(), F.col("build").desc()).first()
-    return None if row is None else row["build"]
+    builds = published_builds(spark, root)
+    return builds[-1] if builds else None
 
 
 def publish(spark: SparkSession, root: str, build: str) -> None:
     """Make ``build`` the current build with one appended log row."""
-    now = dt.datetime.now()
-    spark.createDataFrame([(now, build)], "published_at timestamp_ntz, build string").coalesce(
-        1
-    ).write.mode("append").json(_publication_log(root))
+    append_log(spark, _publication_log(root), _LOG_COLUMNS, dt.datetime.now(), build)
 
 
 def full_refresh(
@@ -279,8 +280,9 @@ def full_refresh(
     build published, unless ``allow_violations`` accepts them.
     """
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
-    wh = write_star(spark, src, build, settings)
-    return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
+    with folders_for(build):
+        wh = write_star(spark, src, build, settings)
+        return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
 
 
 def publish_tables(
@@ -292,8 +294,9 @@ def publish_tables(
     keep seeing that one until the new one is complete.
     """
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
-    wh = _write_all({name: lambda table=tables[name]: table for name in WAREHOUSE_TABLES}, build)
-    return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
+    with folders_for(build):
+        wh = _write_all({name: lambda table=tables[name]: table for name in WAREHOUSE_TABLES}, build)
+        return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
 
 
 def _publish_checked(
