@@ -286,16 +286,23 @@ def full_refresh(
 
 
 def publish_tables(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame], allow_violations: bool = False
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    allow_violations: bool = False,
+    summaries: dict[str, DataFrame] | None = None,
 ) -> tuple[str, dict[str, DataFrame], DataFrame]:
     """Write all eleven tables as a new build, validate it and publish it, like :func:`full_refresh`.
 
     The tables may be derived from the build that is published now: readers
-    keep seeing that one until the new one is complete.
+    keep seeing that one until the new one is complete. ``summaries`` are
+    further tables that are stored in the build's folder under their names.
     """
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
     with folders_for(build):
         wh = _write_all({name: lambda table=tables[name]: table for name in WAREHOUSE_TABLES}, build)
+        for name, table in (summaries or {}).items():
+            table.write.parquet(f"{build}/{name}")
         return build, wh, _publish_checked(spark, root, build, wh, allow_violations)
 
 
