@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 from clinstar.llm.warc_archive import archive_pages, read_archive
 
 
@@ -36,3 +41,39 @@ def test_pages_come_back_from_the_archive(spark):
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archive(archive_pages(pages)).count() == 0
+
+
+def test_headers_that_the_format_requires(spark):
+    rows = [(i, f"http://a.example/{i}", "same " * 40) for i in (1, 2, 2, 1)]
+    index = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    heads = []
+    for row in index.collect():
+        with open(row.file, "rb") as archive:
+            archive.seek(row.offset)
+            head = gzip.decompress(archive.read(row.length)).split(b"\r\n\r\n")[0].decode()
+        heads.append(dict(line.split(": ", 1) for line in head.split("\r\n")[1:]))
+    assert len({h["WARC-Record-ID"] for h in heads}) == 4
+    assert all(dt.datetime.strptime(h["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") for h in heads)
+    assert sorted((h["WARC-Type"], h.get("WARC-Refers-To-Target-URI")) for h in heads) == [
+        ("response", None), ("response", None), ("revisit", "http://a.example/1"), ("revisit", "http://a.example/1")
+    ]
+    assert read_archive(index).count() == 4
+
+
+def test_revisits_alone_and_damaged_payloads(spark):
+    text = "same " * 40
+    index = archive_pages(spark.createDataFrame([(1, "u", text), (2, "u", text)], "page_id long, url string, html string"))
+    alone = read_archive(index.where("page_id = 2")).first()
+    assert (alone.payload_digest, alone.payload_bytes) == (hashlib.sha256(text.encode()).hexdigest(), len(text))
+    row = index.where("page_id = 1").first()
+    with open(row.file, "rb") as archive:
+        archive.seek(row.offset)
+        record = gzip.decompress(archive.read(row.length))
+    # Deliberately corrupted for this test: one word of the payload differs from what the header says.
+    damaged = gzip.compress(record.replace(b"same", b"lame", 1))
+    path = f"{row.file}.damaged"
+    with open(path, "wb") as archive:
+        archive.write(damaged)
+    changed = index.where("page_id = 1").withColumns({"file": F.lit(path), "offset": F.lit(0).cast("long"), "length": F.lit(len(damaged)).cast("long")})
+    with pytest.raises(Exception, match="damaged payload"):
+        read_archive(changed).collect()
