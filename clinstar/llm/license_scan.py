@@ -1,7 +1,8 @@
 """Licences of files, from notices in their texts or from the nearest licence file above them.
 
 Statements are compared with licence notices by the cosine of sparse TF-IDF
-vectors, and licences without a heading are told apart by their whole texts. A
+vectors, and licences without a heading are told apart by their whole texts.
+An SPDX identifier says outright which licence a file has and comes first. A
 file without a notice inherits the licence of the nearest directory
 that has a licence file.
 """
@@ -31,6 +32,12 @@ _ANCHOR = re.compile(r"licen[cs]e|permission|redistribut|public domain|creative
 _TERM = re.compile(r"[a-z]+[0-9]*(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
 
+_SPDX = re.compile(r"SPDX-License-Identifier:(.*)", re.I)
+_SPDX_PART = re.compile(r"\s*([()]|[a-z0-9][\w.+:-]*)", re.I)
+_OPERATORS = ("AND", "OR", "WITH")
+_CHOICE = re.compile(r",?\s+or\s+(?:under\s+)?(?:the\s+)?", re.I)
+_ADDRESS = re.compile(r"<[^>]*>|\(?https?://[^\s)]*\)?|,?\s*\(?at your option\)?", re.I)
+
 _OPENING_TERMS = 5
 """First terms of a whole licence text, by which its place in a file is found."""
 
@@ -39,6 +46,31 @@ def _terms(text: str) -> Counter:
     return Counter(_TERM.findall(text.lower()))
 
 
+def spdx_expression(text: str, names: dict[str, str]) -> str | None:
+    """The licence that a file's SPDX identifiers state; several identifiers all apply.
+
+    ``names`` gives the usual spelling of identifiers in lower case. What
+    follows an expression on its line, such as the end of a comment, is ignored.
+    """
+    stated = []
+    for line in _SPDX.findall(text):
+        parts, at, operand = [], 0, True
+        while part := _SPDX_PART.match(line, at):
+            word, at = part[1], part.end()
+            if (word.upper() in _OPERATORS or word == ")") == operand:
+                break
+            if word not in "()":
+                word = word.upper() if not operand else names.get(word.lower(), word)
+                operand = not operand
+            parts.append(word)
+        while parts and parts[-1] in (*_OPERATORS, "("):
+            parts.pop()
+        if parts:
+            stated.append(" ".join(parts).replace("( ", "(").replace(" )", ")"))
+    stated = list(dict.fromkeys(stated))
+    return " AND ".join(f"({s})" if " OR " in s and len(stated) > 1 else s for s in stated) or None
+
+
 class NoticeIndex:
     """TF-IDF vectors of notices, stored by term."""
 
@@ -48,6 +80,7 @@ class NoticeIndex:
         self.weights = {term: 1 + math.log(len(texts) / n) for term, n in spread.items()}
         self.rare = 1 + math.log(max(len(texts), 1))
         self.names = [name for name, _ in texts]
+        self.spellings = {name.lower(): name for name in self.names}
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for i, (_, terms) in enumerate(texts):
             for term, weight in self._vector(terms).items():
@@ -89,19 +122,32 @@ class NoticeIndex:
                     return best
         return 0.0, None
 
+    def choice(self, statement: str) -> tuple[float, str | None]:
+        """The licences among which a statement lets one choose, as ``A OR B``."""
+        first, *others = _CHOICE.split(_ADDRESS.sub(" ", statement).strip())
+        wordings = ([f"Licensed under the {other}", f"Released under the {other}"] for other in others)
+        found = [self.closest(first), *(max(map(self.closest, both), key=lambda found: found[0]) for both in wordings)]
+        names = list(dict.fromkeys(name for _, name in found))
+        score = min(score for score, _ in found)
+        return (score, " OR ".join(names)) if len(names) > 1 and score >= MIN_SIMILARITY else (0.0, None)
+
     def find(self, text: str | None) -> tuple[float, str | None]:
-        """The licence of a file: its best statement, or the whole text that the statement opens.
+        """The licence of a file: its SPDX identifier, its best statement, or the whole text that the statement opens.
 
         A statement is a line, a sentence or a paragraph that speaks of licensing.
         """
         best: tuple[float, str | None] = (0.0, None)
         if not text or not _ANCHOR.search(text):
             return best
+        if stated := spdx_expression(text, self.spellings):
+            return 1.0, stated
         for paragraph in re.split(r"\n[\W_]*\n", text):
             if _ANCHOR.search(paragraph):
                 lines = [line for line in paragraph.split("\n") if _ANCHOR.search(line)]
                 sentences = [s for s in re.split(r"(?<=[.;:])\s+", paragraph) if _ANCHOR.search(s)]
                 for statement in dict.fromkeys([*lines, *sentences, paragraph]):
+                    if _CHOICE.search(statement) and (chosen := self.choice(" ".join(statement.split())))[1]:
+                        return chosen
                     best = max(best, self.closest(statement), key=lambda found: found[0])
         if best[0] < MIN_SIMILARITY or best[1] in self.texts:
             whole = self.whole_text(text)

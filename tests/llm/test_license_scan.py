@@ -61,3 +61,27 @@ def test_headings_and_headers_of_related_licences():
     heading = "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright"
     index = NoticeIndex(NOTICES)
     assert index.find(header)[1] == "LGPL-2.1" and index.find(heading)[1] == "AGPL-3.0"
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("/* SPDX-License-Identifier: apache-2.0 */", "Apache-2.0"),
+        ("<!-- SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) or MIT -->", "(GPL-2.0-only WITH Classpath-exception-2.0) OR MIT"),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0\n# SPDX-License-Identifier: CC0-1.0", "(MIT OR Apache-2.0) AND CC0-1.0"),
+        ("# SPDX-License-Identifier:\n", None),
+        ("Licensed under the Apache License, Version 2.0 or the MIT License", "Apache-2.0 OR MIT"),
+        ("// Licensed under the Apache License, Version 2.0 <LICENSE-APACHE or\n// https://www.apache.org/licenses/LICENSE-2.0> or the MIT license\n// <LICENSE-MIT>, at your option.", "Apache-2.0 OR MIT"),
+        ("Released under the MIT License or later", "MIT"),
+    ],
+)
+def test_identifiers_and_choices(text, expected):
+    similarity, found = NoticeIndex(NOTICES).find(text)
+    assert (found if similarity >= 0.8 else None) == expected
+
+
+def test_own_identifier_comes_before_the_directory(spark):
+    rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/a.c", "// SPDX-License-Identifier: Apache-2.0"), (3, "r/b.c", "")]
+    files = spark.createDataFrame(rows, "file_id long, path string, text string")
+    assert {r.file_id: r.license for r in scan_licenses(files).collect()} == {1: "MIT", 2: "Apache-2.0", 3: "MIT"}
