@@ -25,11 +25,19 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
-    r"cookies?|consent|notice|alert|comments?|replies|respond|related|share|social|newsletter|subscribe|pop-?up|modal|"
-    r"complementary|contentinfo|search|login)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|comments?|replies|"
+    r"respond|newsletter|subscribe|pop-?up|modal|complementary|contentinfo)(?:$|[\s_-])"
+    r"|(?:masthead|alert|related|share|social|search|login)"
+    r"(?=$|\s|[_-]+(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|panel|posts?|section|"
+    r"this|widget|wrap\w*|\d+)(?:$|[\s_-])))",
     re.I,
 )
+"""Names of elements beside the article. The words of the last group also begin names of content, as in share-price."""
+
+_TOP = re.compile(r"(?:^|[\s_-])(?:header|banner)(?:$|[\s_-])", re.I)
+"""Names of the top of a page; inside an article they name its own headline."""
+
 _FRAMES = frozenset("html body main article".split())
 
 
@@ -93,7 +101,8 @@ def parse(page: str | None) -> Node:
         skipped = parent.skipped or name in SKIPPED or (name == "header" and not parent.main)
         if tag[3] and not skipped:
             in_comment = re.search(r"\bcomments?\b", labels, re.I)
-            skipped = bool(in_comment or _HIDDEN.search(tag[3]) or (name not in _FRAMES and _ASIDE.search(labels)))
+            aside = name not in _FRAMES and (_ASIDE.search(labels) or (not parent.main and _TOP.search(labels)))
+            skipped = bool(in_comment or aside or _HIDDEN.search(tag[3]))
         node = Node(f"{name}.{labels}", "", skipped, parent.main or name in ("article", "main"))
         parent.children.append(node)
         if name in _RAW_END:
