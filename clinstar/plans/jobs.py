@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.functions.workspace import folders_for, new_path
-from clinstar.operators import analytics, mart, operations, quality, readmission_risk as risk
+from clinstar.operators import analytics, mart, operations, patient_groups, quality, readmission_risk as risk
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
 from clinstar.plans.clustering import ClusteredTable
@@ -522,3 +522,18 @@ def late_change_period_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rebuild_changed_years(
         spark, fact_path, types_path, wh, src["encounters"], src["encounter_changes"], src
     )
+
+
+# --- groups of patients -----------------------------------------------------------------
+
+
+def distinct_patients_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Different patients per department and year, estimated from stored monthly summaries."""
+    stored = patient_groups.store_months(patient_groups.monthly_patients(star(spark, sf_dir)), new_path(spark, "monthly-patients"))
+    return patient_groups.patients_by_year(stored)
+
+
+def comorbidity_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sets of diagnoses that many patients carry together."""
+    src = read_sources(spark, sf_dir, ("encounters", "encounter_diagnoses", "diagnosis_codes"))
+    return patient_groups.comorbidity_sets(spark, *src.values())
