@@ -145,5 +145,5 @@ def update_warehouse(
         after[name] = stored(bridge_rows(deliveries[links].of(new), new, wh[dim]), f"{name}-after")
         tables[name] = wh[name].join(old, "encounter_key", "left_anti").unionByName(after[name])
     counts = read_pair_counts(spark, root)
-    counts = pair_counts_by_year(tables) if counts is None else updated_pair_counts(counts, before, after)
+    counts = updated_pair_counts(pair_counts_by_year(wh) if counts is None else counts, before, after)
     return publish_tables(spark, root, tables, allow_violations, {PAIR_COUNTS: counts})[1]
