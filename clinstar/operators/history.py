@@ -145,25 +145,22 @@ def provider_versions_on_date(
     """Match each row to the version of its provider valid on the row's date (time ignored).
 
     Valid means ``effective_date <= date < end_date``, a NULL end being open.
-    Versions do not overlap, so at most one matches. The candidates per row
-    are bounded by the versions of one provider, which grow with the number
-    of snapshot dates, not with the data.
+    Versions do not overlap, so at most one matches. The versions of a provider
+    travel as one list, which grows with the number of snapshot dates and not
+    with the data: each row meets one row of the history and never several.
     """
-    versions = history.select(
-        F.col("provider_id").alias("_v_provider"),
-        "provider_key",
-        "specialty_key",
-        "department_key",
-        "effective_date",
-        "end_date",
+    keys = ("provider_key", "specialty_key", "department_key")
+    versions = history.groupBy("provider_id").agg(
+        F.collect_list(F.struct("effective_date", "end_date", *keys)).alias("_versions")
     )
     day = F.to_date(F.col(date_col))
-    cond = (
-        (F.col("provider_id") == F.col("_v_provider"))
-        & (F.col("effective_date") <= day)
-        & (F.col("end_date").isNull() | (day < F.col("end_date")))
-    )
-    return rows.join(versions, cond).drop("_v_provider", "effective_date", "end_date")
+
+    def valid(version: Column) -> Column:
+        ends = version["end_date"]
+        return (version["effective_date"] <= day) & (ends.isNull() | (day < ends))
+
+    matched = rows.join(versions, "provider_id").withColumn("_version", F.get(F.filter("_versions", valid), F.lit(0)))
+    return matched.where("_version is not null").select(*rows.columns, *(F.col(f"_version.{key}") for key in keys))
 
 
 def scd2_point_in_time(encounters: DataFrame, history: DataFrame) -> DataFrame:

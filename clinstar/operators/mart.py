@@ -17,7 +17,7 @@ COMPARED = (
 """Attributes of a fact that are compared between builds, in the order in which changes are listed."""
 
 
-def _code_list(bridge: DataFrame, dim: DataFrame, key: str, code: str, name: str) -> DataFrame:
+def code_list(bridge: DataFrame, dim: DataFrame, key: str, code: str, name: str) -> DataFrame:
     """Distinct codes per encounter in code-point order; bounded by one encounter's links."""
     codes = bridge.join(dim.select(key, code), key).select("encounter_key", code)
     return codes.groupBy("encounter_key").agg(F.sort_array(F.collect_set(code)).alias(name))
@@ -35,8 +35,8 @@ def encounter_mart(wh: dict[str, DataFrame]) -> DataFrame:
         .join(wh["dim_department"].select("department_key", "department_name"), "department_key", "left")
         .select("provider_key", "provider_id", "full_name", "specialty_name", "department_name")
     )
-    diagnoses = _code_list(wh["bridge_encounter_diagnosis"], wh["dim_diagnosis"], "diagnosis_key", "icd10_code", "icd10_codes")
-    procedures = _code_list(wh["bridge_encounter_procedure"], wh["dim_procedure"], "procedure_key", "cpt_code", "cpt_codes")
+    diagnoses = code_list(wh["bridge_encounter_diagnosis"], wh["dim_diagnosis"], "diagnosis_key", "icd10_code", "icd10_codes")
+    procedures = code_list(wh["bridge_encounter_procedure"], wh["dim_procedure"], "procedure_key", "cpt_code", "cpt_codes")
     none = F.array().cast("array<string>")
     return (
         wh["fact_encounter"]

@@ -9,16 +9,20 @@ of rebuilding them.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.functions.workspace import folders_for, new_path
-from clinstar.operators import analytics, mart, operations, patient_groups, quality, readmission_risk as risk
+from clinstar.operators import analytics, expected_revenue, mart, operations, patient_groups, quality, readmission_risk as risk
 from clinstar.operators import dimensions as dims_ops
 from clinstar.operators import facts as fact_ops
+from clinstar.operators.research_extract import research_extract as research_rows
+from clinstar.plans import cohorts
 from clinstar.plans.clustering import ClusteredTable
 from clinstar.plans.clustering import clustered_layout as clustered_layout_of
+from clinstar.plans.persons import refresh_by_person
 from clinstar.plans.warehouse import (
     column_profile,
     create_warehouse,
@@ -37,12 +41,18 @@ from clinstar.sources.reader import read_sources, read_table, source_extract as
 # frequent diagnosis; the lookup reports are run for these two ids.
 TEST_PATIENT_ID = 990000000001
 FREQUENT_DIAGNOSIS_ID = 10007
+# The diagnosis whose patients are followed up.
+COHORT_DIAGNOSIS_ID = 10700
 # The group attending provider and the year of the caseload report.
 ATTENDING_PROVIDER_ID = 1999000001
 CASELOAD_PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
 # The readmission risk is learned from stays discharged before the first date,
 # whose outcome was known by the second; stays from the second on are scored.
 RISK_LEARNED_BEFORE, RISK_SCORED_FROM = dt.datetime(2022, 12, 1), dt.datetime(2023, 1, 1)
+# Expected amounts are learned from the encounters before this day and estimated from it on.
+AMOUNTS_EXPECTED_FROM = 20240101
+# Session setting with the secret behind the patient codes of research extracts.
+SECRET_SETTING = "spark.clinstar.research.secret"
 
 _BUILDS: dict[tuple[str, str], str] = {}
 _CLUSTERED: dict[str, dict[str, ClusteredTable]] = {}
@@ -537,3 +547,38 @@ def comorbidity_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sets of diagnoses that many patients carry together."""
     src = read_sources(spark, sf_dir, ("encounters", "encounter_diagnoses", "diagnosis_codes"))
     return patient_groups.comorbidity_sets(spark, *src.values())
+
+
+def cohort_follow_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All that happened to patients with a diagnosis since it was first noted."""
+    wh = star(spark, sf_dir)
+    copies = cohorts.store_for_cohorts(spark, wh, new_path(spark, "cohort-copies"))
+    return cohorts.follow_up(wh, *copies, COHORT_DIAGNOSIS_ID)
+
+
+def research_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The research extract, written as a table of its own.
+
+    Patient codes agree between runs that set the same secret; without one,
+    each run makes its own and forgets it.
+    """
+    secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    path = new_path(spark, "research-extract")
+    research_rows(star(spark, sf_dir), secret.encode()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def person_merge_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published fact with patients registered under several ids merged into one person."""
+    src = read_star_sources(spark, sf_dir)
+    root, persons = new_path(spark, "warehouse"), new_path(spark, "persons")
+    refresh_by_person(spark, src, root, persons, allow_violations=True)
+    return read_published(spark, root)["fact_encounter"]
+
+
+def unbilled_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every recent encounter should bring in, by the amounts billed for earlier ones."""
+    facts = expected_revenue.described(star(spark, sf_dir))
+    path = new_path(spark, "expected-amounts")
+    expected_revenue.learn_amounts(facts.where(F.col("date_key") < AMOUNTS_EXPECTED_FROM), path)
+    return expected_revenue.expect_amounts(facts.where(F.col("date_key") >= AMOUNTS_EXPECTED_FROM), path)
