@@ -46,8 +46,9 @@ def research_extract(wh: dict[str, DataFrame], secret: bytes, min_patients: int
     first = facts.groupBy("patient_key").agg(F.min("_place").alias("_first"), F.min("date_key").alias("_start"))
     patients = first.join(wh["dim_patient"].select("patient_key", "patient_id", "gender", "age_group"), "patient_key")
     patients = patients.withColumn("entry_year", F.floor(F.col("_start") / 10000).cast("int"))
-    common = patients.groupBy(*GROUP).agg(F.count("*").alias("_patients")).where(F.col("_patients") >= min_patients)
-    same = [patients[c].eqNullSafe(common[c]) for c in GROUP]
+    common = patients.groupBy(*(F.col(c).alias(f"_{c}") for c in GROUP)).agg(F.count("*").alias("_patients"))
+    common = common.where(F.col("_patients") >= min_patients)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
     kept = patients.join(common, same, "left_semi").join(patient_codes(wh["dim_patient"], secret), "patient_key")
     specialties = wh["dim_provider"].join(wh["dim_specialty"], "specialty_key", "left").select("provider_key", "specialty_name")
     codes = code_list(wh["bridge_encounter_diagnosis"], wh["dim_diagnosis"], "diagnosis_key", "icd10_code", "icd10_codes")

@@ -7,8 +7,11 @@ patient's start, and then only the parts of the facts that hold such patients.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinstar.functions.dates import date_of_key
 from clinstar.functions.workspace import new_path
@@ -29,8 +32,10 @@ class PartedTable:
     def store(self, rows: DataFrame, part_rows: int = PART_ROWS) -> None:
         """Write ``rows``; a key with very many of them is spread over several files of its part."""
         parts = min(MAX_PARTS, -(-rows.count() // part_rows) or 1)
-        self.spark.range(parts).select("id").coalesce(1).write.parquet(f"{self.path}/parts")
         placed = rows.withColumn("_part", self._part(parts))
+        # An empty table leaves no file that could tell its columns.
+        layout = self.spark.createDataFrame([(parts, placed.schema.json())], "parts int, columns string")
+        layout.coalesce(1).write.parquet(f"{self.path}/layout")
         order = ("_part", self.key, "encounter_id")
         placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("_part").parquet(f"{self.path}/rows")
 
@@ -39,9 +44,10 @@ class PartedTable:
 
     def of(self, keys: DataFrame) -> DataFrame:
         """The parts that can hold a row with a key of ``keys``: at most their numbers reach the driver."""
-        parts = self.spark.read.parquet(f"{self.path}/parts").count()
-        wanted = [r[0] for r in keys.select(self._part(parts)).distinct().collect()]
-        return self.spark.read.parquet(f"{self.path}/rows").where(F.col("_part").isin(wanted)).drop("_part")
+        layout = self.spark.read.parquet(f"{self.path}/layout").first()
+        wanted = [r[0] for r in keys.select(self._part(layout.parts)).distinct().collect()]
+        stored = self.spark.read.schema(StructType.fromJson(json.loads(layout.columns))).parquet(f"{self.path}/rows")
+        return stored.where(F.col("_part").isin(wanted)).drop("_part")
 
 
 def store_for_cohorts(spark: SparkSession, wh: dict[str, DataFrame], path: str, part_rows: int = PART_ROWS) -> tuple[PartedTable, PartedTable]:

@@ -36,6 +36,13 @@ def test_follow_up_opens_few_parts_and_finds_what_a_full_search_finds(spark, sma
     assert 0 < opened.count() < spark.read.parquet(f"{diagnoses.path}/rows").count() / 4
 
 
+def test_follow_up_without_facts(spark, small_dir):
+    wh = jobs.star(spark, small_dir)
+    empty = {**wh, **{n: wh[n].limit(0) for n in ("fact_encounter", "bridge_encounter_diagnosis")}}
+    copies = cohorts.store_for_cohorts(spark, empty, new_path(spark, "copies"))
+    assert cohorts.follow_up(empty, *copies, jobs.COHORT_DIAGNOSIS_ID).count() == 0
+
+
 def test_research_extract(spark, small_dir):
     wh = jobs.star(spark, small_dir)
     rows = research_extract(wh, b"made up for this test").collect()
