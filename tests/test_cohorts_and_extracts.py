@@ -69,6 +69,12 @@ def test_research_extract(spark, small_dir):
         research_extract(wh, b"")
 
 
+def test_research_extract_copies_no_patients_to_every_task(spark, small_dir):
+    plan = research_extract(jobs.star(spark, small_dir), b"made up for this test")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [patient_key" in plan
+    assert "BroadcastHashJoin [patient_key" not in plan
+
+
 def test_expected_amounts_beat_the_common_mean(spark, data_dir):
     directory = f"{data_dir}/sf0.01"
     rows = jobs.unbilled_revenue(spark, directory).collect()
