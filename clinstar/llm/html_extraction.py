@@ -1,97 +1,47 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. The trees of a few of its pages are
-aligned; texts that stay the same are the template, texts that vary are
-content. Every page of the host is then aligned with the template, and what
-belongs to it is left out, together with elements that never hold the article.
+Pages of one host share a template. A text that stands in the same elements
+on most pages of a host is its template, texts that vary are content. All
+pages are counted. What belongs to the template is left out of every page,
+together with elements that never hold the article.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstar.llm.html_tree import Node, depth, match, parse, texts
+from clinstar.llm.html_tree import marks, parse
 from clinstar.llm.storage import join_by_size, staged
 
-TEMPLATE_PAGES = 8
-"""Most pages per host from which its template is induced; all pages are extracted."""
-
-TEMPLATE_CHARS = 50_000
-"""Longer pages are not used to induce a template."""
-
-MAX_DEPTH = 200
-"""Pages nested deeper than this are not used to induce a template."""
-
 MIN_PAGES = 3
+"""Fewest different pages of a host that show a template."""
+
 MIN_SHARE = 0.75
-"""A text is part of the template if it is the same in this share of the aligned pages."""
+"""A text is part of the template if it stands on this share of the host's different pages."""
 
 MIN_MAIN = 0.25
 """Smallest share of a page's text that a named article holds if it is the main text."""
 
 MAX_EQUAL = 0.8
-"""Pages that share more of their text are copies of one article and show no template."""
-
-
-def induce(pages: list[str]) -> Node | None:
-    """The part of a page's tree whose texts are the same on other pages of the host."""
-    trees = [t for t in map(parse, pages) if depth(t) <= MAX_DEPTH]
-    base = next((t for t in trees if texts(t)), None)
-    if base is None:
-        return None
-    size = sum(len(t.text) for t in texts(base))
-    aligned = 1
-    for tree in trees:
-        if tree is base:
-            continue
-        equal = [a for a, b in match(base, tree)[1] if a.text == b.text]
-        if sum(len(a.text) for a in equal) <= MAX_EQUAL * size:
-            aligned += 1
-            for node in equal:
-                node.seen += 1
-    if aligned < MIN_PAGES:
-        return None
-    return _constant(base, MIN_SHARE * aligned)
-
-
-def _constant(node: Node, seen: float) -> Node | None:
-    if node.text:
-        return node if node.seen >= seen else None
-    children = [c for c in (_constant(c, seen) for c in node.children) if c]
-    return Node(node.key, children=children) if children else None
-
+"""A page that shares more of its text with most others is a copy of one article, which stays whole."""
 
-def _to_json(node: Node | None) -> str | None:
-    def plain(n: Node) -> list:
-        return [n.key, n.text, [plain(c) for c in n.children]]
 
-    return json.dumps(plain(node)) if node else None
-
-
-def _from_json(data: str | None) -> Node | None:
-    def node(plain: list) -> Node:
-        return Node(plain[0], plain[1], children=[node(c) for c in plain[2]])
-
-    return node(json.loads(data)) if data else None
-
-
-def extract(page: str | None, template: Node | None = None) -> str:
-    """The article's blocks in page order, one per line.
+def extract(page: str | None, template: Collection[int] = ()) -> str:
+    """The article's blocks in page order, one per line, without the texts marked in ``template``.
 
     If the page names its article or main element and at least ``MIN_MAIN`` of
     the text lies inside, only that counts; a shorter one is a teaser.
     """
-    tree = parse(page)
-    found = [t for t in texts(tree) if not t.skipped]
-    if template:
-        constant = {id(b) for a, b in match(template, tree)[1] if a.text == b.text}
-        found = [t for t in found if id(t) not in constant]
+    marked = [(t, mark) for t, mark in marks(parse(page)) if not t.skipped]
+    found = [t for t, _ in marked]
+    own = [t for t, mark in marked if mark not in template]
+    size = sum(len(t.text) for t in found)
+    if size - sum(len(t.text) for t in own) <= MAX_EQUAL * size:
+        found = own
     inside = [t for t in found if t.main]
     named = sum(len(t.text) for t in inside) >= MIN_MAIN * sum(len(t.text) for t in found)
     return "\n".join(t.text for t in (inside if inside and named else found))
@@ -101,22 +51,31 @@ def _host(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url).cast("string"), F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]+)", 1))
 
 
-def induce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template`` of every host with enough different pages.
+def _page_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text of a page once, and one row without a text for the page itself."""
+    for batch in batches:
+        rows, found = [], []
+        for row, page in enumerate(batch["html"]):
+            here = [None, *{mark for text, mark in marks(parse(page.as_py())) if not text.skipped}]
+            rows += [row] * len(here)
+            found += here
+        kept = batch.select(["host", "page"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.int64())], ["host", "page", "mark"])
 
-    The pages to align are picked by a hash of their text, so a host with a
-    very large share of all pages costs no more than others.
-    """
-    hashed = pages.where(F.length("html") <= TEMPLATE_CHARS).select("host", F.xxhash64("html").alias("hash"), "html")
-    picked = hashed.groupBy("host", F.pmod("hash", F.lit(TEMPLATE_PAGES)).alias("slot")).agg(F.min("hash").alias("hash"))
-    picked = staged(picked.select("host", "hash"), "template-pages")
-    sample = join_by_size(hashed, picked, ["host", "hash"], "left_semi").dropDuplicates(["host", "hash"])
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        template = _to_json(induce(group.sort_values("hash").html.tolist()))
-        return pd.DataFrame({"host": group.host.iloc[:1], "template": [template]})
+def induce_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``, the marks of its constant texts, of every host that has some.
 
-    return sample.groupBy("host").applyInPandas(run, "host string, template string").where("template is not null")
+    Every page of a host counts, equal ones once. A template is no longer than
+    a few pages, however many pages the host has.
+    """
+    hashed = pages.select("host", F.xxhash64("html").alias("page"), "html")
+    different = hashed.mapInArrow(_page_marks, "host string, page long, mark long").distinct()
+    counts = different.groupBy("host", "mark").agg(F.count("*").alias("pages"))
+    counts = staged(counts.where(F.col("pages") >= MIN_SHARE * MIN_PAGES), "page-marks")
+    hosts = counts.where(F.col("mark").isNull() & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("all_pages"))
+    constant = counts.where("mark is not null").join(hosts, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+    return constant.groupBy("host").agg(F.sort_array(F.collect_list("mark")).alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -136,14 +95,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     templates = staged(induce_templates(pages), "page-templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Node | None] = {}
         for batch in batches:
-            found = []
-            for page, template in zip(batch["html"], batch["template"].to_pylist()):
-                if template not in known:
-                    known.clear() if len(known) > 1000 else None
-                    known[template] = _from_json(template)
-                found.append(extract(page.as_py(), known[template]))
+            found = [
+                extract(page.as_py(), frozenset(template.as_py() or ()))
+                for page, template in zip(batch["html"], batch["template"])
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(found, pa.string())], ["page_id", "url", "text"]
             )

@@ -1,10 +1,11 @@
-"""Pages as trees of block elements, and their alignment by simple tree matching."""
+"""Pages as trees of block elements, whose texts can be recognised on other pages."""
 
 from __future__ import annotations
 
 import html
 import re
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -50,7 +51,6 @@ class Node:
     skipped: bool = False
     main: bool = False
     children: list[Node] = field(default_factory=list)
-    seen: int = 1
 
 
 def parse(page: str | None) -> Node:
@@ -115,56 +115,16 @@ def parse(page: str | None) -> Node:
     return root
 
 
-def texts(node: Node) -> list[Node]:
-    """The texts of a tree in page order."""
-    found, waiting = [], [node]
+def marks(node: Node) -> list[tuple[Node, int]]:
+    """The texts of a tree in page order, each with a number for its words and the elements around it.
+
+    Equal texts inside equal elements have equal numbers, on any page.
+    """
+    found, waiting = [], [(node, b"")]
     while waiting:
-        top = waiting.pop()
+        top, around = waiting.pop()
+        own = blake2b(around + (top.text or top.key).encode("utf-8", "surrogatepass"), digest_size=8).digest()
         if top.text:
-            found.append(top)
-        waiting.extend(reversed(top.children))
+            found.append((top, int.from_bytes(own, "big", signed=True)))
+        waiting.extend((child, own) for child in reversed(top.children))
     return found
-
-
-def depth(node: Node) -> int:
-    """Levels of a tree."""
-    level, levels = [node], 0
-    while level:
-        level, levels = [c for n in level for c in n.children], levels + 1
-    return levels
-
-
-def match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the heaviest alignment that keeps order and parents.
-
-    Nodes match if they have the same element and names. Equal texts weigh
-    more than different ones, so a constant text finds its copy among texts
-    that vary. Returns the weight and the matched pairs of texts.
-    """
-    if one.key != other.key:
-        return 0, []
-    if one.text:
-        return 1 + 2 * (one.text == other.text), [(one, other)]
-    rows, columns = one.children, other.children
-    if not rows or not columns:
-        return 1, []
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    pairs: dict[tuple[int, int], tuple[int, list]] = {}
-    for i, row in enumerate(rows, 1):
-        above, here = best[i - 1], best[i]
-        for j, column in enumerate(columns, 1):
-            here[j] = max(above[j], here[j - 1])
-            if row.key == column.key:
-                pairs[i, j] = found = match(row, column)
-                here[j] = max(here[j], above[j - 1] + found[0])
-    matched: list[tuple[Node, Node]] = []
-    i, j = len(rows), len(columns)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            matched = pairs[i, j][1] + matched
-            i, j = i - 1, j - 1
-    return 1 + best[-1][-1], matched

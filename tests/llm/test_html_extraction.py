@@ -16,6 +16,17 @@ def test_template_of_a_host_is_left_out(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+def test_template_is_counted_over_all_pages(spark):
+    # Two of three pages carry the line, which is too few, and all carry the menu; long pages count like others.
+    page = "<div>Home and news</div><div>{}</div><p>Story {} {}</p>"
+    rows = [(i, f"http://a.example/{i}", page.format("Seen often" if i % 3 else f"Seen {i}", i, "long " * 11_000)) for i in range(60)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<p>One story on every page</p><i>{i}</i>") for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in extract_pages(pages).collect()}
+    assert all(found[i][0] == ("Seen often" if i % 3 else f"Seen {i}") and len(found[i]) == 2 for i in range(60))
+    assert all(found[100 + i] == ["One story on every page", str(i)] for i in range(9))
+
+
 def test_parts_that_are_never_content():
     page = """<body><header>Top</header><nav>Menu</nav><div class="cookie-notice">Accept</div><article><header><h1>Title</h1></header>
     <p>One&nbsp;two<br>three</p><ul><li>a<li>b</ul><form>Name</form><script>if (a < b) "</p>"</script><!-- x <p>no</p> --></article>
