@@ -74,9 +74,17 @@ def _with_measures(
     encounter_diagnoses: DataFrame,
     encounter_procedures: DataFrame,
 ) -> DataFrame:
+    """Encounters with their measures, spread over all shuffle partitions.
+
+    A task here sorts and merges four tables at once. With a fixed number of
+    partitions Spark does not put many of them into one task, which would need
+    more memory than it gets and spill.
+    """
     bills, dx, px = encounter_measures(billing, encounter_diagnoses, encounter_procedures)
+    partitions = int(encounters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        encounters.join(bills, "encounter_id", "left")
+        encounters.repartition(partitions, "encounter_id")
+        .join(bills, "encounter_id", "left")
         .join(dx, "encounter_id", "left")
         .join(px, "encounter_id", "left")
     )

@@ -109,22 +109,28 @@ def check_unique(wh: dict[str, DataFrame]) -> DataFrame:
     return _without_check(_count_report(wh, key_rules()))
 
 
+_TARGETS = sorted({(parent, key) for _, _, parent, key in FOREIGN_KEYS})
+
+# The place of each foreign key among those that refer to the same column.
+_PLACES = [sum(other[2:] == found[2:] for other in FOREIGN_KEYS[:i]) for i, found in enumerate(FOREIGN_KEYS)]
+
+
 def _references(wh: dict[str, DataFrame]) -> DataFrame:
-    """``(target, value, reference)``: every reference made and, with a NULL ``reference``, every value that exists.
+    """``(target, value, place)``: every reference made and, with a NULL ``place``, every value that exists.
 
     A row gives one entry for each of its references and for its own key, so
-    each table is scanned once.
+    each table is scanned once. ``target`` is the number of the referenced column.
     """
     entries: dict[str, list[Column]] = {}
 
-    def entry(table: str, column: str, target: str, reference: int | None) -> None:
-        fields = (F.lit(target).alias("target"), F.col(column).cast("bigint").alias("value"))
-        entries.setdefault(table, []).append(F.struct(*fields, F.lit(reference).cast("int").alias("reference")))
+    def entry(table: str, column: str, target: tuple[str, str], place: int | None) -> None:
+        fields = (F.lit(_TARGETS.index(target)).alias("target"), F.col(column).cast("bigint").alias("value"))
+        entries.setdefault(table, []).append(F.struct(*fields, F.lit(place).cast("int").alias("place")))
 
-    for number, (table, column, parent, key) in enumerate(FOREIGN_KEYS):
-        entry(table, column, f"{parent}.{key}", number)
-    for parent, key in sorted({(parent, key) for _, _, parent, key in FOREIGN_KEYS}):
-        entry(parent, key, f"{parent}.{key}", None)
+    for (table, column, *target), place in zip(FOREIGN_KEYS, _PLACES):
+        entry(table, column, tuple(target), place)
+    for parent, key in _TARGETS:
+        entry(parent, key, (parent, key), None)
     stacked = [wh[table].select(F.inline(F.array(*found))) for table, found in entries.items()]
     return _union(stacked).where(F.col("value").isNotNull())
 
@@ -134,10 +140,16 @@ def check_foreign_keys(wh: dict[str, DataFrame]) -> DataFrame:
 
     References to one value are counted in each task before they are brought
     together, so a value that very many rows refer to costs one row a task.
+    A value has one count for each foreign key that can refer to it.
     """
-    counts = [F.count_if(F.col("reference") == i).alias(f"_r{i}") for i in range(len(FOREIGN_KEYS))]
-    per_value = _references(wh).groupBy("target", "value").agg(F.bool_or(F.col("reference").isNull()).alias("exists"), *counts)
-    orphans = per_value.where(~F.col("exists")).agg(*(F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(FOREIGN_KEYS))))
+    counts = [F.count_if(F.col("place") == i).alias(f"_n{i}") for i in range(max(_PLACES) + 1)]
+    per_value = _references(wh).groupBy("target", "value").agg(F.bool_or(F.col("place").isNull()).alias("exists"), *counts)
+    orphans = per_value.where(~F.col("exists")).agg(
+        *(
+            F.sum(F.when(F.col("target") == _TARGETS.index(found[2:]), F.col(f"_n{place}"))).alias(f"_r{i}")
+            for i, (found, place) in enumerate(zip(FOREIGN_KEYS, _PLACES))
+        )
+    )
     rules = [
         F.struct(
             F.lit(table).alias("table_name"),

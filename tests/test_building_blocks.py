@@ -191,3 +191,12 @@ def test_star_aggregate_slices_match_direct_grouping(spark, small_dir):
     got = sorted((r.specialty_name, r.quarter, r.encounters, r.total_revenue) for r in sliced.collect())
     want = sorted((r.specialty_name, r.quarter, r.n, r.amt) for r in direct.collect())
     assert got == want and got
+
+
+def test_measures_are_joined_in_all_shuffle_partitions(spark):
+    encounters = spark.range(100).withColumnRenamed("id", "encounter_id")
+    bills = encounters.withColumn("allowed_amount", F.lit(1).cast("decimal(12,2)"))
+    links = encounters.selectExpr("encounter_id", "1L diagnosis_id", "1L procedure_id")
+    measured = fact_ops._with_measures(encounters, bills, links, links)
+    assert measured.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert measured.where("billed = 1 and dx_distinct = 1 and px_rows = 1").count() == 100
