@@ -35,6 +35,13 @@ def test_positions_start_and_hot_key_spread(spark):
     assert [r.p for r in ordered] == list(range(10, 3010))
 
 
+def test_few_rows_are_numbered_in_one_file(spark):
+    rows = spark.range(100).repartition(5)
+    numbered = with_positions(rows, ["id"], "k")
+    assert len(numbered.inputFiles()) == 1
+    assert sorted((r.id, r.k) for r in numbered.collect()) == [(i, i + 1) for i in range(100)]
+
+
 def test_events_in_ranges_equals_brute_force(spark):
     rnd = random.Random(7)
     # A hot group (0) with many events, small groups, ties on equal times and
