@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.functions.copies import gathered
 from clinstar.functions.versions import versions_per_key
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 from clinstar.sources.schemas import (
@@ -37,6 +38,9 @@ CountRule = tuple[str, str, str, Column]
 # A key rule: (check, table, rule name, key columns); it counts repeated key values.
 KeyRule = tuple[str, str, str, tuple[str, ...]]
 
+# Tables with about as many rows as there are patients, encounters or links.
+LARGE_TABLES = ("dim_patient", "fact_encounter", "bridge_encounter_diagnosis", "bridge_encounter_procedure")
+
 
 def _violations(rule: CountRule | KeyRule) -> Column:
     _, _, _, body = rule
@@ -52,13 +56,16 @@ def _count_report(wh: dict[str, DataFrame], rules: list[CountRule | KeyRule]) ->
     """Failing-row counts for count and key rules, as ``(check, table_name, rule, violations)``.
 
     All rules of one table are computed in a single aggregate, so each table
-    is scanned once however many rules and checks refer to it. Key rules use
-    exact distinct counts, which Spark computes with one shuffle per table.
+    is scanned once however many rules and checks refer to it. Only the keys of
+    large tables are counted apart: a shared aggregate would hold the counts of
+    all rules once for every key value.
     """
     by_table: dict[str, list[CountRule | KeyRule]] = {}
+    large_keys: list[KeyRule] = []
     for rule in rules:
-        by_table.setdefault(rule[1], []).append(rule)
-    parts = []
+        apart = isinstance(rule[3], tuple) and rule[1] in LARGE_TABLES
+        (large_keys if apart else by_table.setdefault(rule[1], [])).append(rule)
+    parts = [_key_report(wh, large_keys)] if large_keys else []
     for table, table_rules in by_table.items():
         counts = wh[table].agg(
             *[_violations(rule).alias(f"_r{i}") for i, rule in enumerate(table_rules)]
@@ -79,6 +86,21 @@ def _count_report(wh: dict[str, DataFrame], rules: list[CountRule | KeyRule]) ->
     return _union(parts)
 
 
+def _key_report(wh: dict[str, DataFrame], rules: list[KeyRule]) -> DataFrame:
+    """What ``_count_report`` gives for key rules of large tables, whose values nearly all differ.
+
+    Each key is counted on its own from its columns alone, so a task holds one
+    part of the key values and nothing else.
+    """
+    parts = []
+    for check, table, name, key in rules:
+        rows = gathered(wh[table].select(*key).dropna(), key[0], "_copies")
+        repeated = rows.groupBy(*key).agg((F.sum("_copies") - 1).alias("_repeated")).agg(F.sum("_repeated").alias("_all"))
+        violations = F.coalesce("_all", F.lit(0)).cast("bigint").alias("violations")
+        parts.append(repeated.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(name).alias("rule"), violations))
+    return _union(parts)
+
+
 def _without_check(report: DataFrame) -> DataFrame:
     return report.select(*REPORT_COLUMNS)
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from clinstar.functions.copies import gathered
 from clinstar.functions.dates import age_group, completed_years, date_key, date_of_key
 from clinstar.functions.ranking import events_in_ranges, with_positions
 from clinstar.operators import dimensions as dims_ops
@@ -230,3 +231,21 @@ def test_the_joins_of_a_fact_run_once(spark):
     fact = fact_ops.build_fact(encounters, patients, providers, types, bills, links, links, total=total)
     assert fact.where("total_allowed_amount = 3").count() == 50
     assert calls.value == 50
+
+
+def test_copies_are_combined_before_the_shuffle(spark):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("if(id < 50000, 7L, id) encounter_id", "if(id < 50000, null, 'x') name")
+    dealt = gathered(rows, "encounter_id", "n")
+    assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert dealt.where("encounter_id = 7").count() == 2
+    counts = dealt.groupBy("encounter_id", "name").agg(F.sum("n").alias("n"))
+    assert counts.where("n = 50000 and name is null").count() == 1
+    assert counts.agg(F.count("*"), F.sum("n")).first()[:] == (10_001, 60_000)
+
+
+def test_links_are_shuffled_once(spark):
+    links = spark.range(100).selectExpr("id % 10 encounter_id", "id % 20 diagnosis_id")
+    counted = fact_ops.link_counts(links, "diagnosis_id", "dx")
+    assert {r[:] for r in counted.collect()} == {(i, 2, 10) for i in range(10)}
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("Repartition") == 0
+    assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
