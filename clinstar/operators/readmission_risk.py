@@ -12,6 +12,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinstar.functions.copies import dealt
 from clinstar.functions.ranking import events_in_ranges
 from clinstar.settings import DEFAULT_SETTINGS, WarehouseSettings
 
@@ -69,7 +70,8 @@ def inpatient_stays(
     )
     born = patients.select("patient_id", F.col("date_of_birth").cast("timestamp_ntz").alias("born"))
     return (
-        stays.join(visits_between("discharge_date", "window_end", "returns"), "encounter_id")
+        dealt(stays, "encounter_id")
+        .join(visits_between("discharge_date", "window_end", "returns"), "encounter_id")
         .join(visits_between("year_before", "encounter_date", "seen"), "encounter_id")
         .join(diagnoses, "encounter_id", "left")
         .join(born, "patient_id", "left")

@@ -114,6 +114,14 @@ def test_outcomes_of_stays(spark, src):
     assert with_another.where("encounter_id = 3").first().readmitted
 
 
+def test_stays_are_joined_in_all_shuffle_partitions(spark, src):
+    rows = [(i, 1, 1, "Inpatient", day(2020, 1, 1), day(2020, 1, 5)) for i in range(50)]
+    stays = readmission_risk.inpatient_stays(encounters(spark, rows), src["patients"], src["encounter_diagnoses"])
+    assert stays.count() == 50
+    # A number of partitions that is fixed keeps Spark from merging them.
+    assert "REPARTITION_BY_NUM" in stays._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_finds_a_threshold_and_ignores_chance(spark):
     number = F.col("id")
     stays = spark.range(4000).select(
