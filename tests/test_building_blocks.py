@@ -248,3 +248,12 @@ def test_links_are_shuffled_once(spark):
     counted = fact_ops.link_counts(links, "diagnosis_id", "dx")
     assert {r[:] for r in counted.collect()} == {(i, 2, 10) for i in range(10)}
     assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
+def test_measures_are_brought_together_without_a_join(spark):
+    rows = spark.range(20).selectExpr("id encounter_id", "cast(id as decimal(12,2)) allowed_amount", "id diagnosis_id", "id procedure_id")
+    measures = fact_ops.encounter_measures(rows.where("encounter_id < 10"), rows, rows.where("encounter_id > 5"))
+    found = {r[0]: r[1:] for r in measures.collect()}
+    assert len(found) == 20 and found[3] == (3, 1, 1, None, None) and found[15] == (None, 1, 1, 1, 1)
+    plan = measures._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Join" not in plan and plan.count("Exchange ") == 3

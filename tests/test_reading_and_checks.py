@@ -106,6 +106,32 @@ def test_orphans_of_every_foreign_key(spark, small_dir):
     assert after == {key: before[key] + added[key] for key in before}
 
 
+def test_encounter_keys_are_compared_in_one_shuffle(spark):
+    """Made-up keys: fact 1 twice and fact 2; links of both, of no fact and without a key or code."""
+    links = [(1, 5), (1, 5), (1, 6), (2, None), (2, None), (3, 5), (3, None), (None, 5)]
+    wh = {
+        "fact_encounter": spark.createDataFrame([(1,), (1,), (2,), (None,)], "encounter_key long"),
+        "bridge_encounter_diagnosis": spark.createDataFrame(links, "encounter_key long, diagnosis_key long"),
+        "bridge_encounter_procedure": spark.createDataFrame(links[:3], "encounter_key long, procedure_key long"),
+    }
+    counts = quality._encounter_key_counts(wh)
+    assert counts.first().asDict() == {
+        "_repeats_fact_encounter": 1,
+        "_repeats_bridge_encounter_diagnosis": 1,
+        "_repeats_bridge_encounter_procedure": 1,
+        "_orphans_bridge_encounter_diagnosis_encounter_key": 2,
+        "_orphans_bridge_encounter_procedure_encounter_key": None,
+    }
+    assert counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1
+
+
+def test_source_rows_are_counted_without_keeping_a_whole_file_in_memory(spark, small_dir):
+    """Links are spread by encounter before different ones are sought, not collected in each reading task."""
+    report = quality.dq_reconcile_counts(read_star_sources(spark, small_dir), jobs.star(spark, small_dir))
+    plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "hashpartitioning(encounter_id" in plan and plan.count("REPARTITION_BY_NUM") == 3
+
+
 def test_repeated_encounters_are_listed_with_their_number(spark):
     fact = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,), (None,)], "encounter_id long")
     found = {(r.encounter_id, r["count"]) for r in quality.dq_duplicate_encounters(fact).collect()}
