@@ -86,8 +86,11 @@ def _cuts_below(cuts: list[int], value: Column) -> Column:
 def clustered_layout(
     spark: SparkSession, wh: dict[str, DataFrame], path: str, files: int | None = None
 ) -> dict[str, ClusteredTable]:
-    """Store the fact clustered by date, provider and patient, and each bridge by its dimension key."""
-    stored = {name: ClusteredTable(spark, f"{path}/{name}", columns) for name, columns in LAYOUTS.items()}
+    """Store the fact clustered by date, provider and patient, and each bridge by its dimension key.
+
+    ``wh`` may hold only some of the three tables; the others get no copy.
+    """
+    stored = {name: ClusteredTable(spark, f"{path}/{name}", LAYOUTS[name]) for name in LAYOUTS if name in wh}
     for name, table in stored.items():
         table.store(wh[name], files)
     return stored

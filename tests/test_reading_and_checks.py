@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinstar.functions.workspace import new_path
 from clinstar.operators import quality
 from clinstar.plans import jobs
-from clinstar.plans.clustering import LAYOUTS, ClusteredTable
+from clinstar.plans.clustering import LAYOUTS, ClusteredTable, clustered_layout
 from clinstar.plans.encounter_ranges import EncounterRanges, store_children
 from clinstar.plans.loading import incremental_load
 from clinstar.plans.warehouse import read_star_sources, write_star
@@ -132,6 +132,13 @@ def test_source_rows_are_counted_without_keeping_a_whole_file_in_memory(spark, s
     assert "hashpartitioning(encounter_id" in plan and plan.count("REPARTITION_BY_NUM") == 3
 
 
+def test_only_the_copies_asked_for_are_stored(spark):
+    links = spark.range(10).selectExpr("id encounter_key", "id % 3 diagnosis_key")
+    stored = clustered_layout(spark, {"bridge_encounter_diagnosis": links}, new_path(spark, "clustered"))
+    assert list(stored) == ["bridge_encounter_diagnosis"]
+    assert stored["bridge_encounter_diagnosis"].where(diagnosis_key=[0]).count() == 4
+
+
 def test_repeated_encounters_are_listed_with_their_number(spark):
     fact = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,), (None,)], "encounter_id long")
     found = {(r.encounter_id, r["count"]) for r in quality.dq_duplicate_encounters(fact).collect()}
